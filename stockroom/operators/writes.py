@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from stockroom import schema as S
 from stockroom.functions.images import timestamp_text
 from stockroom.operators.ids import positions
+from stockroom.session import materialize
 from stockroom.operators.matching import conflicting, kind_of, normalized_pairs, pairs_to_map, unreadable
 
 
@@ -31,51 +32,60 @@ def parse_requests(
     kinds: Mapping[str, str],
     need_conditions: bool = True,
     need_values: bool = True,
+    value_fields: list[str] | None = None,
+    reject_bad_values: bool = True,
 ) -> DataFrame:
     """seq, ts, login, conds and sets (field to canonical value maps) and a reason when rejected.
 
     Blank pairs are skipped. A request left without a condition (or value, when needed) is
     rejected as missing_required; one whose integer or decimal text cannot be read as bad_value;
     one naming a field the target lacks as bad_value. `never` marks a request that tests one field
-    against two values and so matches nothing.
+    against two values and so matches nothing. With `value_fields`, other assigned fields are
+    ignored; with `reject_bad_values` off, an unreadable value is ignored instead of rejected.
     """
     nc = normalized_pairs(F.col("conditions"), kinds)
     ns = normalized_pairs(F.col("assignments"), kinds)
     known = F.array(*[F.lit(k) for k in kinds])
     unknown = F.exists(F.concat(nc, ns), lambda p: ~F.array_contains(known, p["field"]))
+    bad = unreadable(nc) | unknown
+    if reject_bad_values:
+        bad = bad | unreadable(ns)
+    kept = ns
+    if value_fields is not None:
+        wanted = F.array(*[F.lit(f) for f in value_fields])
+        kept = F.filter(kept, lambda p: F.array_contains(wanted, p["field"]))
+    if not reject_bad_values:
+        kept = F.filter(kept, lambda p: p["value"].isNotNull())
     missing = F.lit(False)
     if need_conditions:
         missing = missing | (F.size(nc) == 0)
     if need_values:
         missing = missing | (F.size(ns) == 0)
-    reason = (
-        F.when(missing, F.lit("missing_required"))
-        .when(unreadable(nc) | unreadable(ns) | unknown, F.lit("bad_value"))
-    )
+    reason = F.when(missing, F.lit("missing_required")).when(bad, F.lit("bad_value"))
     return requests.select(
         "seq",
         "ts",
         "login",
         pairs_to_map(nc).alias("conds"),
-        pairs_to_map(ns).alias("sets"),
+        pairs_to_map(kept).alias("sets"),
         conflicting(nc).alias("never"),
         reason.alias("reason"),
     )
 
 
-def audit_frame(
+def stage_audit(
     df: DataFrame,
     table: str,
     action: str,
-    start_log_id: int,
     order: list[Column],
     old: Column | None,
     new: Column | None,
     time: Column,
 ) -> DataFrame:
-    """log_table rows for changed rows of `table`, numbered from start_log_id + 1 in `order`.
+    """Audit rows of `table` without log ids yet, with an `_order` struct that fixes their order.
 
-    `old` and `new` are structs with the table's columns (or None for the missing image).
+    `old` and `new` are structs with the table's columns (or None for the missing image). Stage
+    rows of several tables with `_order` structs of the same shape to number them together.
     """
     t = S.TABLES[table]
     cols = [(f.name, f.dataType) for f in t.schema.fields]
@@ -87,18 +97,23 @@ def audit_frame(
         return F.when(struct.isNotNull(), _image_of(F.struct(*inner), cols))
 
     rec = (new if new is not None else old)[t.id_column]
-    staged = df.select(
+    return df.select(
         F.struct(*order).alias("_order"),
+        F.lit(table).alias("table_name"),
         F.lit(action).alias("action_type"),
         rec.cast("bigint").alias("record_id"),
         time.cast("timestamp_ntz").alias("action_time"),
         image(old).alias("old_values"),
         image(new).alias("new_values"),
     )
-    numbered = positions(staged, "_order", "_k")
+
+
+def number_audit(staged: DataFrame, start_log_id: int) -> DataFrame:
+    """log_table rows numbered start_log_id + 1, + 2, ... in `_order` (which must be unique)."""
+    numbered = positions(materialize(staged), "_order", "_k")
     return numbered.select(
         (F.lit(int(start_log_id)) + F.col("_k")).alias("log_id"),
-        F.lit(table).alias("table_name"),
+        "table_name",
         "action_type",
         "record_id",
         "action_time",
@@ -107,6 +122,26 @@ def audit_frame(
     )
 
 
+def audit_frame(
+    df: DataFrame,
+    table: str,
+    action: str,
+    start_log_id: int,
+    order: list[Column],
+    old: Column | None,
+    new: Column | None,
+    time: Column,
+) -> DataFrame:
+    """log_table rows for changed rows of one table, numbered from start_log_id + 1 in `order`."""
+    return number_audit(stage_audit(df, table, action, order, old, new, time), start_log_id)
+
+
+def with_copies(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct rows with a copy number 1..n for each stored copy, so equal rows stay apart."""
+    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+
+
 def _image_of(struct: Column, cols) -> Column:
     """Row image of a struct, with timestamps in the audit's text form."""
     fields = []

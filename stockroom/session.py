@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -69,6 +70,37 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(root, "stockroom-output")
 
 
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and cut its lineage.
+
+    Used between chained steps whose plans would otherwise repeat their inputs many times; the
+    checkpoint survives lost executors, unlike a local one.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run pandas functions.
+
+    The package is zipped once per session into a fresh local folder and added with addPyFile,
+    which copies it to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="stockroom-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "stockroom"), "zip", os.path.dirname(package_dir), "stockroom")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of one job."""
     return os.path.join(output_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")

@@ -141,3 +141,197 @@ def insert_rows(root: str) -> list[tuple]:
             h += 1
             out.append((r["seq"], "inserted", None, h))
     return out
+
+
+VIEW_KINDS = {
+    "warehouse_number": "int",
+    "room_number": "int",
+    "rack_number": "int",
+    "shelf_number": "int",
+    "detail_id": "long",
+    "type_detail": "string",
+    "weight": "double",
+}
+
+
+class Stock:
+    """The five location tables in memory, with the parts view computed on demand."""
+
+    def __init__(self, root: str):
+        self.t = {n: table(root, n) for n in ["warehouse", "room", "rack", "shelf", "details"]}
+
+    def index(self, name, key):
+        return {r[key]: r for r in self.t[name]}
+
+    def view(self):
+        wh, ro, ra, sh = (self.index("warehouse", "warehouse_id"), self.index("room", "room_id"),
+                          self.index("rack", "rack_id"), self.index("shelf", "shelf_id"))
+        out = []
+        for d in self.t["details"]:
+            s = sh.get(d["shelfid"])
+            k = ra.get(s["rackid"]) if s else None
+            r = ro.get(k["roomid"]) if k else None
+            w = wh.get(r["warehouseid"]) if r else None
+            if w is None:
+                continue
+            out.append({"warehouse_number": w["warehouse_number"], "room_number": r["room_number"],
+                        "rack_number": k["rack_number"], "shelf_number": s["shelf_number"],
+                        "type_detail": d["type_detail"], "weight": d["weight"], "detail_id": d["detail_id"],
+                        "_row": d, "_shelf": s, "_rack": k, "_room": r, "_wh": w})
+        return out
+
+
+def delete_parts_prune(root: str) -> list[tuple]:
+    st = Stock(root)
+    used = {line["detailid"] for line in table(root, "invoice_detail")}
+    out = []
+    for r in requests(root, "delete", "warehouse_details_view"):
+        try:
+            conds = parse(r["conditions"], VIEW_KINDS)
+        except ValueError:
+            out.append((r["seq"], "rejected", 0, 0, 0, 0, 0))
+            continue
+        if not conds:
+            out.append((r["seq"], "rejected", 0, 0, 0, 0, 0))
+            continue
+        hit = [v for v in st.view() if matches(v, conds)]
+        if any(v["detail_id"] in used for v in hit):
+            out.append((r["seq"], "rejected", 0, 0, 0, 0, 0))
+            continue
+        ids = {v["detail_id"] for v in hit}
+        shelves = {d["shelfid"] for d in st.t["details"] if d["detail_id"] in ids}
+        st.t["details"] = [d for d in st.t["details"] if d["detail_id"] not in ids]
+        counts = [len(ids)]
+        parents = shelves
+        for name, key, child, link, up in [("shelf", "shelf_id", "details", "shelfid", "rackid"),
+                                            ("rack", "rack_id", "shelf", "rackid", "roomid"),
+                                            ("room", "room_id", "rack", "roomid", "warehouseid"),
+                                            ("warehouse", "warehouse_id", "room", "warehouseid", None)]:
+            full = {c[link] for c in st.t[child]}
+            empty = {p for p in parents if p not in full and p in {x[key] for x in st.t[name]}}
+            nxt = {x[up] for x in st.t[name] if x[key] in empty} if up else set()
+            st.t[name] = [x for x in st.t[name] if x[key] not in empty]
+            counts.append(len(empty))
+            parents = nxt
+        out.append((r["seq"], "deleted", *counts))
+    return out
+
+
+def delete_warehouse_cascade(root: str) -> list[tuple]:
+    st = Stock(root)
+    used = {line["detailid"] for line in table(root, "invoice_detail")}
+    out = []
+    for r in requests(root, "delete", "warehouse"):
+        text = first_value(r["conditions"], "warehouse_id")
+        if not supplied(text) or not INT_TEXT.match(text.strip(" ")):
+            out.append((r["seq"], "rejected", 0, 0, 0, 0, 0))
+            continue
+        site = int(text.strip(" "))
+        if site not in {w["warehouse_id"] for w in st.t["warehouse"]}:
+            out.append((r["seq"], "deleted", 0, 0, 0, 0, 0))
+            continue
+        rooms = {x["room_id"] for x in st.t["room"] if x["warehouseid"] == site}
+        racks = {x["rack_id"] for x in st.t["rack"] if x["roomid"] in rooms}
+        shelves = {x["shelf_id"] for x in st.t["shelf"] if x["rackid"] in racks}
+        parts = {x["detail_id"] for x in st.t["details"] if x["shelfid"] in shelves}
+        if parts & used:
+            out.append((r["seq"], "rejected", 0, 0, 0, 0, 0))
+            continue
+        st.t["warehouse"] = [x for x in st.t["warehouse"] if x["warehouse_id"] != site]
+        st.t["room"] = [x for x in st.t["room"] if x["room_id"] not in rooms]
+        st.t["rack"] = [x for x in st.t["rack"] if x["rack_id"] not in racks]
+        st.t["shelf"] = [x for x in st.t["shelf"] if x["shelf_id"] not in shelves]
+        st.t["details"] = [x for x in st.t["details"] if x["detail_id"] not in parts]
+        out.append((r["seq"], "deleted", 1, len(rooms), len(racks), len(shelves), len(parts)))
+    return out
+
+
+def insert_parts(root: str) -> list[tuple]:
+    st = Stock(root)
+    tops = {n: max(x[k] for x in st.t[n]) for n, k in [("warehouse", "warehouse_id"), ("room", "room_id"),
+                                                       ("rack", "rack_id"), ("shelf", "shelf_id"), ("details", "detail_id")]}
+    out = []
+    fields = ["warehouse_number", "room_number", "rack_number", "shelf_number", "type_detail", "weight"]
+    for r in requests(root, "insert", "warehouse_details_view"):
+        vals = {f: first_value(r["assignments"], f) for f in fields}
+        if not all(supplied(v) for v in vals.values()):
+            out.append((r["seq"], "rejected", "missing_required", None, None, None, None))
+            continue
+        try:
+            nums = [read_value(f, vals[f], VIEW_KINDS) for f in fields[:4]]
+            read_value("weight", vals["weight"], VIEW_KINDS)
+        except ValueError:
+            out.append((r["seq"], "rejected", "bad_value", None, None, None, None))
+            continue
+        if any(not (-2**31 <= n < 2**31) for n in nums):
+            out.append((r["seq"], "rejected", "bad_value", None, None, None, None))
+            continue
+        made = []
+        parent = None
+        for (name, key, link), num in zip([("warehouse", "warehouse_id", None), ("room", "room_id", "warehouseid"),
+                                           ("rack", "rack_id", "roomid"), ("shelf", "shelf_id", "rackid")], nums):
+            numcol = f"{name}_number"
+            found = [x[key] for x in st.t[name] if x[numcol] == num and (link is None or x[link] == parent)]
+            if found:
+                parent = min(found)
+                made.append(False)
+            else:
+                tops[name] += 1
+                row = {key: tops[name], numcol: num}
+                if link:
+                    row[link] = parent
+                else:
+                    row["address"] = "default address"
+                st.t[name].append(row)
+                parent = tops[name]
+                made.append(True)
+        tops["details"] += 1
+        out.append((r["seq"], "inserted", None, *made))
+    return out
+
+
+def update_part_attributes(root: str) -> list[tuple]:
+    st = Stock(root)
+    for r in requests(root, "update", "warehouse_details_view"):
+        try:
+            conds = parse(r["conditions"], VIEW_KINDS)
+        except ValueError:
+            continue
+        if not conds:
+            continue
+        sets = {}
+        for p in r["assignments"]:
+            if supplied(p["value"]) and p["field"] in ("type_detail", "weight") and p["field"] not in sets:
+                try:
+                    sets[p["field"]] = read_value(p["field"], p["value"], VIEW_KINDS)
+                except ValueError:
+                    continue
+        hit = [v for v in st.view() if matches(v, conds)]
+        for v in hit:
+            v["_row"].update(sets)
+    return [(d["detail_id"], d["shelfid"], d["weight"], d["type_detail"]) for d in st.t["details"]]
+
+
+def update_parts(root: str) -> list[tuple]:
+    st = Stock(root)
+    levels = [("warehouse_number", "_wh"), ("room_number", "_room"), ("rack_number", "_rack"), ("shelf_number", "_shelf")]
+    for r in requests(root, "update", "warehouse_details_view"):
+        try:
+            conds = parse(r["conditions"], VIEW_KINDS)
+            sets = parse(r["assignments"], VIEW_KINDS)
+        except ValueError:
+            continue
+        sets.pop("__never__", None)
+        if not conds or not sets:
+            continue
+        for v in [v for v in st.view() if matches(v, conds)]:
+            for field, ref in levels:
+                if field in sets:
+                    v[ref][field] = sets[field]
+            for d in st.t["details"]:
+                if d["detail_id"] == v["detail_id"]:
+                    for f in ("type_detail", "weight"):
+                        if f in sets:
+                            d[f] = sets[f]
+    cols = ["warehouse_number", "room_number", "rack_number", "shelf_number", "type_detail", "weight", "detail_id"]
+    return [tuple(v[c] for c in cols) for v in st.view()]
