@@ -98,11 +98,12 @@ def _assignments_with_staff(db: Db) -> DataFrame:
     return assign.join(staff, assign["responsible"] == staff["responsible_id"], "inner")
 
 
-def invoice_details_view(db: Db) -> DataFrame:
+def invoice_details_view(db: Db, keep_part_id: bool = False) -> DataFrame:
     """Goods notes with partner, labels, each line's part and quantity, and each responsible employee.
 
     One row per line x assignment of a note; notes without a line, an assignment or a known
     partner vanish. Never sum quantities over this view: each line repeats per assignment.
+    With `keep_part_id`, the line's part id is kept as `detailid` (for writes that act on parts).
     """
     inv = db["invoice"].select("invoice_id", "counteragentid", "date_time", "type_invoice", "status")
     partner = db["counteragent"].select("counteragent_id", "counteragent_name")
@@ -126,6 +127,7 @@ def invoice_details_view(db: Db) -> DataFrame:
         "responsible_id",
         F.col("status").alias("status_bool"),
         F.col("type_invoice").alias("type_invoice_bool"),
+        *(["detailid"] if keep_part_id else []),
     )
 
 

@@ -98,7 +98,7 @@ def stage_audit(
 
     rec = (new if new is not None else old)[t.id_column]
     return df.select(
-        F.struct(*order).alias("_order"),
+        F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)]).alias("_order"),
         F.lit(table).alias("table_name"),
         F.lit(action).alias("action_type"),
         rec.cast("bigint").alias("record_id"),
