@@ -335,3 +335,181 @@ def update_parts(root: str) -> list[tuple]:
                             d[f] = sets[f]
     cols = ["warehouse_number", "room_number", "rack_number", "shelf_number", "type_detail", "weight", "detail_id"]
     return [tuple(v[c] for c in cols) for v in st.view()]
+
+
+BOOL_TRUE, BOOL_FALSE = {"t", "true", "y", "yes", "1"}, {"f", "false", "n", "no", "0"}
+LOOSE_BOTH = ["true", "1", "да", "yes", "y"]
+LOOSE_TYPE = LOOSE_BOTH + ["выгрузка", "выгрузить", "отправка"]
+LOOSE_STATUS = LOOSE_BOTH + ["завершено", "готово", "выполнено", "done"]
+NOTE_KINDS = {
+    "invoice_id": "long", "counteragent_name": "string", "date_time": "text", "type_invoice_text": "string",
+    "status_text": "string", "type_detail": "string", "quantity": "int", "responsible_last_name": "string",
+    "responsible_first_name": "string", "responsible_patronymic": "string", "responsible_id": "long",
+    "status_bool": "boolean", "type_invoice_bool": "boolean",
+}
+
+
+def parse_bool(text):
+    if text is None:
+        return None
+    w = text.strip().lower()
+    return True if w in BOOL_TRUE else False if w in BOOL_FALSE else None
+
+
+def ts_text(v):
+    """A timestamp as Spark prints it: fraction without trailing zeros."""
+    s = v.strftime("%Y-%m-%d %H:%M:%S")
+    if v.microsecond:
+        s += ("." + f"{v.microsecond:06d}").rstrip("0")
+    return s
+
+
+def note_value(field, text):
+    kind = NOTE_KINDS.get(field, "string")
+    if kind == "boolean":
+        b = parse_bool(text)
+        if b is None:
+            raise ValueError(field)
+        return b
+    if kind == "text":
+        return text
+    return read_value(field, text, NOTE_KINDS)
+
+
+def parse_note(pairs):
+    out = {}
+    for p in pairs:
+        if not supplied(p["value"]):
+            continue
+        if p["field"] not in NOTE_KINDS:
+            raise ValueError(p["field"])
+        v = note_value(p["field"], p["value"])
+        if p["field"] in out and out[p["field"]] != v:
+            out["__never__"] = True
+        out.setdefault(p["field"], v)
+    return out
+
+
+class Notes:
+    def __init__(self, root):
+        self.t = {n: table(root, n) for n in ["invoice", "invoice_detail", "details", "invoice_employee", "employee", "counteragent"]}
+
+    def view(self):
+        partners, parts, staff, lines, assigns = {}, {}, {}, {}, {}
+        for c in self.t["counteragent"]:
+            partners.setdefault(c["counteragent_id"], []).append(c)
+        for d in self.t["details"]:
+            parts.setdefault(d["detail_id"], []).append(d)
+        for e in self.t["employee"]:
+            staff.setdefault(e["employee_id"], []).append(e)
+        for line in self.t["invoice_detail"]:
+            lines.setdefault(line["invoiceid"], []).append(line)
+        for a in self.t["invoice_employee"]:
+            assigns.setdefault(a["invoiceid"], []).append(a)
+        out = []
+        for i in self.t["invoice"]:
+            for c in partners.get(i["counteragentid"], []):
+                for line in lines.get(i["invoice_id"], []):
+                    for d in parts.get(line["detailid"], []):
+                        for a in assigns.get(i["invoice_id"], []):
+                            for e in staff.get(a["responsible"], []):
+                                out.append({
+                                    "invoice_id": i["invoice_id"], "counteragent_name": c["counteragent_name"],
+                                    "date_time": ts_text(i["date_time"]),
+                                    "type_invoice_text": "Выгрузка" if i["type_invoice"] is True else "Отгрузка",
+                                    "status_text": "Завершено" if i["status"] is True else "В процессе",
+                                    "type_detail": d["type_detail"], "quantity": line["quantity"],
+                                    "responsible_last_name": e["last_name"], "responsible_first_name": e["first_name"],
+                                    "responsible_patronymic": e["patronymic"], "responsible_id": e["employee_id"],
+                                    "status_bool": i["status"], "type_invoice_bool": i["type_invoice"],
+                                    "detailid": line["detailid"], "_inv": i,
+                                })
+        return out
+
+
+def status_only(root):
+    inv = {i["invoice_id"]: i for i in table(root, "invoice")}
+    out = []
+    for r in requests(root, "update", "invoice"):
+        note_text = first_value(r["conditions"], "invoice_id")
+        values = [p for p in r["assignments"] if supplied(p["value"])]
+        status_text = next((p["value"] for p in values if p["field"] == "status"), None)
+        if any(p["field"] != "status" for p in values):
+            out.append((r["seq"], "field_not_editable", None))
+        elif supplied(note_text) and not INT_TEXT.match(note_text.strip(" ")):
+            out.append((r["seq"], "bad_value", None))
+        elif status_text is not None and parse_bool(status_text) is None:
+            out.append((r["seq"], "bad_value", None))
+        elif not supplied(note_text) or status_text is None:
+            out.append((r["seq"], "missing_required", None))
+        else:
+            s, note = parse_bool(status_text), int(note_text.strip(" "))
+            if note in inv and inv[note]["status"] is not s:
+                inv[note]["status"] = s
+                out.append((r["seq"], "changed", s))
+            else:
+                out.append((r["seq"], "unchanged", s))
+    return out
+
+
+def delete_notes(root, purge=False):
+    st = Notes(root)
+    out = []
+    for r in requests(root, "delete", "invoice_details_view"):
+        try:
+            conds = parse_note(r["conditions"])
+        except ValueError:
+            out.append((r["seq"], "rejected", 0, 0) if purge else (r["seq"], "rejected", 0, 0, 0))
+            continue
+        if not conds:
+            out.append((r["seq"], "rejected", 0, 0) if purge else (r["seq"], "rejected", 0, 0, 0))
+            continue
+        hits = [v for v in st.view() if matches(v, conds)]
+        ids = {v["invoice_id"] for v in hits}
+        lines = sum(1 for x in st.t["invoice_detail"] if x["invoiceid"] in ids)
+        assigns = sum(1 for x in st.t["invoice_employee"] if x["invoiceid"] in ids)
+        st.t["invoice"] = [x for x in st.t["invoice"] if x["invoice_id"] not in ids]
+        st.t["invoice_detail"] = [x for x in st.t["invoice_detail"] if x["invoiceid"] not in ids]
+        st.t["invoice_employee"] = [x for x in st.t["invoice_employee"] if x["invoiceid"] not in ids]
+        if purge:
+            still = {x["detailid"] for x in st.t["invoice_detail"]}
+            gone = {v["detailid"] for v in hits if v["detailid"] not in still}
+            st.t["details"] = [x for x in st.t["details"] if x["detail_id"] not in gone]
+            out.append((r["seq"], "deleted", len(ids), len(gone)))
+        else:
+            out.append((r["seq"], "deleted", len(ids), lines, assigns))
+    return out
+
+
+def flag_edits(root):
+    st = Notes(root)
+    for r in requests(root, "update", "invoice_details_view"):
+        try:
+            conds = parse_note(r["conditions"])
+            sets = parse_note(r["assignments"])
+        except ValueError:
+            continue
+        sets.pop("__never__", None)
+        if not conds or not sets:
+            continue
+        hits = [v for v in st.view() if matches(v, conds)]
+        refused = False
+        edits = {}
+        for v in hits:
+            differs = {f: f in sets and sets[f] != v[f] for f in ("type_invoice_text", "status_text")}
+            other = any(f not in ("type_invoice_text", "status_text", "type_invoice_bool", "status_bool", "responsible_id")
+                        and v.get(f) != val for f, val in sets.items())
+            if not any(differs.values()):
+                refused = refused or other
+                continue
+            edits.setdefault(v["invoice_id"], {}).update({f: sets[f] for f, d in differs.items() if d})
+        if refused:
+            continue
+        for i in st.t["invoice"]:
+            e = edits.get(i["invoice_id"])
+            if e:
+                if "type_invoice_text" in e:
+                    i["type_invoice"] = e["type_invoice_text"].strip(" ").lower() in LOOSE_TYPE
+                if "status_text" in e:
+                    i["status"] = e["status_text"].strip(" ").lower() in LOOSE_STATUS
+    return [tuple(i[c] for c in ["invoice_id", "counteragentid", "date_time", "type_invoice", "status"]) for i in st.t["invoice"]]
