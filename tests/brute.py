@@ -513,3 +513,141 @@ def flag_edits(root):
                 if "status_text" in e:
                     i["status"] = e["status_text"].strip(" ").lower() in LOOSE_STATUS
     return [tuple(i[c] for c in ["invoice_id", "counteragentid", "date_time", "type_invoice", "status"]) for i in st.t["invoice"]]
+
+
+FORMS = ["%Y-%m-%d %H:%M:%S", "%d.%m.%Y %H:%M:%S", "%d/%m/%Y %H:%M:%S", "%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%H:%M:%S", "%d-%m-%Y"]
+
+
+def loose_datetime(v):
+    """A typed date read as the forms read it, or None."""
+    import datetime as dt
+
+    if v is None:
+        return None
+    parts = v.split()
+    if len(parts) == 2 and parts[1].count(":") == 1:
+        v = v + ":00"
+    for f in FORMS:
+        try:
+            return dt.datetime.strptime(v, f)
+        except ValueError:
+            continue
+    return None
+
+
+def _lowest(rows, keyf, idc):
+    out = {}
+    for r in rows:
+        k = keyf(r)
+        if k is None or any(x is None for x in (k if isinstance(k, tuple) else (k,))) or r[idc] is None:
+            continue
+        out[k] = min(out.get(k, r[idc]), r[idc])
+    return out
+
+
+def _flag(label, typed, field, trimmed):
+    given = label is not None and ((label.strip(" ") if trimmed else label) != "")
+    if given:
+        return label.strip(" ").lower() in (LOOSE_TYPE if field == "type" else LOOSE_STATUS)
+    b = parse_bool(typed)
+    return bool(b) if b is not None else False
+
+
+def note_request(r, partners, parts, staff, trimmed):
+    a = r["assignments"]
+    v = {f: first_value(a, f) for f in ["invoice_id", "counteragent_name", "date_time", "type_detail", "quantity",
+                                         "responsible_last_name", "responsible_first_name", "responsible_patronymic"]}
+    s = {f: (x if supplied(x) else None) for f, x in v.items()}
+    name = s["counteragent_name"].replace("'", '"') if s["counteragent_name"] else None
+    names = (s["responsible_last_name"], s["responsible_first_name"], s["responsible_patronymic"])
+    qty = int(s["quantity"].strip(" ")) if s["quantity"] and INT_TEXT.match(s["quantity"].strip(" ")) else None
+    if qty is not None and not (-2**31 <= qty < 2**31):
+        qty = None
+    sid = int(s["invoice_id"].strip(" ")) if s["invoice_id"] and INT_TEXT.match(s["invoice_id"].strip(" ")) else None
+    return {
+        "seq": r["seq"], "ts": r["ts"], "s": s, "sid": sid, "qty": qty,
+        "pid": partners.get(name) if name else None,
+        "did": parts.get(s["type_detail"]) if s["type_detail"] else None,
+        "eid": staff.get(names) if all(names) else None,
+        "date": loose_datetime(s["date_time"]) if s["date_time"] else None,
+        "ty": _flag(first_value(a, "type_invoice_text"), first_value(a, "type_invoice_bool"), "type", trimmed),
+        "st": _flag(first_value(a, "status_text"), first_value(a, "status_bool"), "status", trimmed),
+    }
+
+
+def _lookups(root):
+    partners = _lowest(table(root, "counteragent"), lambda r: r["counteragent_name"], "counteragent_id")
+    parts = _lowest(table(root, "details"), lambda r: r["type_detail"], "detail_id")
+    staff = _lowest(table(root, "employee"), lambda r: (r["last_name"], r["first_name"], r["patronymic"]), "employee_id")
+    return partners, parts, staff
+
+
+def upsert_headers(root):
+    partners, parts, staff = _lookups(root)
+    stored = {i["invoice_id"] for i in table(root, "invoice")}
+    reqs = [note_request(r, partners, parts, staff, False) for r in requests(root, "insert", "invoice_details_view")]
+    kept = [q for q in reqs if q["pid"] is not None and q["date"] is not None and (q["s"]["invoice_id"] is None or q["sid"] is not None)]
+    top = max([*stored, *[q["sid"] for q in kept if q["sid"] is not None]])
+    seen, out = set(), []
+    for q in kept:
+        if q["sid"] is None:
+            top += 1
+            out.append((q["seq"], None, "new", q["pid"], q["date"], q["ty"], q["st"]))
+            continue
+        action = "overwritten" if q["sid"] in stored or q["sid"] in seen else "inserted"
+        seen.add(q["sid"])
+        out.append((q["seq"], q["sid"], action, q["pid"], q["date"], q["ty"], q["st"]))
+    return out
+
+
+def assign_responsible(root):
+    partners, parts, staff = _lookups(root)
+    notes_ = {i["invoice_id"] for i in table(root, "invoice")}
+    present = {(a["invoiceid"], a["responsible"]) for a in table(root, "invoice_employee")}
+    out = []
+    for r in requests(root, "insert", "invoice_details_view"):
+        q = note_request(r, partners, parts, staff, True)
+        if q["sid"] in notes_ and q["eid"] is not None and (q["sid"], q["eid"]) not in present:
+            present.add((q["sid"], q["eid"]))
+            out.append((q["sid"], q["eid"], q["eid"], q["ts"]))
+    return out
+
+
+def insert_invoices(root):
+    partners, parts, staff = _lookups(root)
+    inv = {i["invoice_id"]: dict(i) for i in table(root, "invoice")}
+    lines = table(root, "invoice_detail")
+    assigns = table(root, "invoice_employee")
+    reqs = [note_request(r, partners, parts, staff, True) for r in requests(root, "insert", "invoice_details_view")]
+    out, accepted = [], []
+    for q in reqs:
+        s = q["s"]
+        if any(s[f] is None for f in ["counteragent_name", "date_time", "type_detail", "quantity",
+                                      "responsible_last_name", "responsible_first_name", "responsible_patronymic"]):
+            reason = "missing_required"
+        elif q["date"] is None or q["qty"] is None or (s["invoice_id"] is not None and q["sid"] is None):
+            reason = "bad_value"
+        elif q["pid"] is None or q["did"] is None or q["eid"] is None:
+            reason = "unknown_reference"
+        else:
+            reason = None
+            accepted.append(q)
+        out.append((q["seq"], reason or "applied", q["pid"], q["did"], q["eid"], q["date"], q["ty"], q["st"]))
+    top = max([*inv, *[q["sid"] for q in accepted if q["sid"] is not None]])
+    present = {(a["invoiceid"], a["responsible"]) for a in assigns}
+    for q in accepted:
+        note = q["sid"]
+        if note is None:
+            top += 1
+            note = top
+        inv[note] = {"invoice_id": note, "counteragentid": q["pid"], "date_time": q["date"], "type_invoice": q["ty"], "status": q["st"]}
+        same = [x for x in lines if x["invoiceid"] == note and x["detailid"] == q["did"]]
+        if same:
+            for x in same:
+                x["quantity"] = None if x["quantity"] is None else x["quantity"] + q["qty"]
+        else:
+            lines.append({"invoiceid": note, "detailid": q["did"], "quantity": q["qty"]})
+        if (note, q["eid"]) not in present:
+            present.add((note, q["eid"]))
+            assigns.append({"invoiceid": note, "responsible": q["eid"], "granted_access": q["eid"], "when_granted": q["ts"]})
+    return out, list(inv.values()), lines, assigns

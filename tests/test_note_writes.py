@@ -33,3 +33,40 @@ def test_update_invoice_flags(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     got = spark_rows(notes.update_invoice_flags(spark, root))
     assert multiset(got) == multiset(brute.flag_edits(root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_invoice_headers(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = spark_rows(notes.upsert_invoice_headers(spark, root))
+    assert multiset(got) == multiset(brute.upsert_headers(root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_assign_responsible(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = spark_rows(notes.assign_responsible(spark, root))
+    assert multiset(got) == multiset(brute.assign_responsible(root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_insert_invoices(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = spark_rows(notes.insert_invoices(spark, root))
+    want, _, _, _ = brute.insert_invoices(root)
+    assert multiset(got) == multiset(want)
+
+
+def test_insert_invoices_tables(spark, data_dir):
+    from stockroom.functions.requests import requests_of
+    from stockroom.operators import notes as note_ops
+    from stockroom.sources.tables import load_db
+
+    root = f"{data_dir}/odd"
+    db = load_db(spark, root, [*notes.NOTE_TABLES, "change_requests"])
+    res = note_ops.insert_notes(db, requests_of(db["change_requests"], "insert", "invoice_details_view"), 0)
+    _, inv, lines, assigns = brute.insert_invoices(root)
+    assert multiset(spark_rows(res["tables"]["invoice"])) == multiset([tuple(r.values()) for r in inv])
+    assert multiset(spark_rows(res["tables"]["invoice_detail"])) == multiset([tuple(r.values()) for r in lines])
+    everyone = db["invoice_employee"].unionByName(res["appended"]["invoice_employee"])
+    assert multiset(spark_rows(everyone)) == multiset([tuple(r.values()) for r in assigns])
