@@ -571,3 +571,67 @@ def split_flat_rows(flat: DataFrame, start_id: int) -> dict[str, DataFrame]:
     lines = rows.select(F.col("invoice_id").alias("invoiceid"), "detailid", "quantity").distinct()
     assigns = rows.select(F.col("invoice_id").alias("invoiceid"), "responsible", "granted_access", "when_granted").distinct()
     return {"invoice": header, "invoice_detail": lines, "invoice_employee": assigns, "flat": rows}
+
+
+def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
+    """Older note edit through the view, by names: rewrite the header fields a request supplies,
+    the quantity of the line of the named part, and replace the note's assignments by the named
+    employee (granted by that employee at the request's time).
+
+    Requests name their note by the invoice_id condition, which no request changes, so each field
+    of a note, each (note, part) quantity and each note's assignment takes the last request's value.
+    """
+    a = "assignments"
+    note = parse_long(first_value("conditions", "invoice_id"))
+    part_type = F.coalesce(first_value(a, "type_detail"), first_value("conditions", "type_detail"))
+    req = requests.select(
+        "seq",
+        "ts",
+        note.alias("note"),
+        F.when(is_supplied(first_value(a, "counteragent_name")), partner_name(first_value(a, "counteragent_name"))).alias("_name"),
+        parse_datetime(F.when(is_supplied(first_value(a, "date_time")), first_value(a, "date_time"))).alias("date_time"),
+        F.when(is_supplied(first_value(a, "type_invoice_text")), flags.text_to_boolean(first_value(a, "type_invoice_text"), "type")).alias("type_invoice"),
+        F.when(is_supplied(first_value(a, "status_text")), flags.text_to_boolean(first_value(a, "status_text"), "status")).alias("status"),
+        part_type.alias("_type"),
+        parse_int(first_value(a, "quantity")).alias("quantity"),
+        *[first_value(a, f).alias(f"_{c}") for c, f in EMPLOYEE_NAME_FIELDS.items()],
+    ).filter(F.col("note").isNotNull())
+    partners = lowest_id_by(db["counteragent"], ["counteragent_name"], "counteragent_id").withColumnRenamed("counteragent_name", "_pn")
+    parts = lowest_id_by(db["details"], ["type_detail"], "detail_id").withColumnRenamed("type_detail", "_pt")
+    staff = lowest_id_by(db["employee"], list(EMPLOYEE_NAME_FIELDS), "employee_id").withColumnsRenamed({c: f"_e_{c}" for c in EMPLOYEE_NAME_FIELDS})
+    cond = None
+    for c in EMPLOYEE_NAME_FIELDS:
+        part = req[f"_{c}"] == staff[f"_e_{c}"]
+        cond = part if cond is None else cond & part
+    resolved = materialize(
+        req.join(partners, req["_name"] == partners["_pn"], "left")
+        .join(parts, req["_type"] == parts["_pt"], "left")
+        .join(staff, cond, "left")
+    )
+    fields = {"counteragentid": "counteragent_id", "date_time": "date_time", "type_invoice": "type_invoice", "status": "status"}
+    last = resolved.groupBy("note").agg(
+        *[F.max_by(F.col(src), F.when(F.col(src).isNotNull(), F.col("seq"))).alias(f"_n_{dst}") for dst, src in fields.items()]
+    )
+    inv = db["invoice"]
+    header = inv.join(last, inv["invoice_id"] == last["note"], "left").select(
+        "invoice_id", *[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) for c in fields]
+    )
+    qty = resolved.filter(F.col("detail_id").isNotNull() & F.col("quantity").isNotNull()).groupBy("note", "detail_id").agg(
+        F.max_by("quantity", "seq").alias("_q")
+    )
+    lines = db["invoice_detail"]
+    new_lines = lines.join(qty, (lines["invoiceid"] == qty["note"]) & (lines["detailid"] == qty["detail_id"]), "left").select(
+        "invoiceid", "detailid", F.coalesce(F.col("_q"), F.col("quantity")).alias("quantity")
+    )
+    who = resolved.filter(F.col("employee_id").isNotNull()).groupBy("note").agg(
+        F.max_by(F.struct("employee_id", "ts"), "seq").alias("_w")
+    )
+    assigns = db["invoice_employee"]
+    kept = assigns.join(who, assigns["invoiceid"] == who["note"], "left_anti")
+    replaced = who.join(db["invoice"].select(F.col("invoice_id").alias("_i")), F.col("note") == F.col("_i"), "inner").select(
+        F.col("note").alias("invoiceid"),
+        F.col("_w.employee_id").alias("responsible"),
+        F.col("_w.employee_id").alias("granted_access"),
+        F.col("_w.ts").cast("timestamp_ntz").alias("when_granted"),
+    )
+    return {"invoice": header, "invoice_detail": new_lines, "invoice_employee": kept.unionByName(replaced)}
