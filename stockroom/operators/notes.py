@@ -19,7 +19,6 @@ import datetime as dt
 import json
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -426,20 +425,24 @@ def _loose(text, field):
 FLAG_FOLD_SCHEMA = "seq long, note long, kind string, ty boolean, st boolean, bty boolean, bst boolean"
 
 
-def _fold_flags(key, rows: pd.DataFrame) -> pd.DataFrame:
+def _fold_flags(key, rows: list[dict]) -> list[tuple]:
     """Apply one group's flag edits in seq order; emit per updated note its flags before and after."""
-    notes = rows[rows["part"] == 0]
     state = {}
-    for r in notes.itertuples(index=False):
-        state[int(r.note)] = [None if pd.isna(r.ty) else bool(r.ty), None if pd.isna(r.st) else bool(r.st)]
+    for r in rows:
+        if r["part"] == 0:
+            state[int(r["note"])] = [_flag_value(r["ty"]), _flag_value(r["st"])]
+    by_seq: dict[int, list[dict]] = {}
+    for r in rows:
+        if r["part"] == 1:
+            by_seq.setdefault(int(r["seq"]), []).append(r)
     out = []
-    reqs = rows[rows["part"] == 1]
-    for seq, group in reqs.groupby("seq", sort=True):
-        tests = json.loads(group["tests"].iloc[0])
-        sets = json.loads(group["assigns"].iloc[0])
+    for seq in sorted(by_seq):
+        group = by_seq[seq]
+        tests = json.loads(group[0]["tests"])
+        sets = json.loads(group[0]["assigns"])
         hits = []
-        for r in group.itertuples(index=False):
-            ty, st = state[int(r.note)]
+        for r in group:
+            ty, st = state[int(r["note"])]
             now = {
                 "type_invoice_text": _label(ty, "type_invoice_text"),
                 "status_text": _label(st, "status_text"),
@@ -447,9 +450,9 @@ def _fold_flags(key, rows: pd.DataFrame) -> pd.DataFrame:
                 "status_bool": None if st is None else str(st).lower(),
             }
             if all(now[f] is not None and now[f] == v for f, v in tests.items() if f in FLAG_FIELDS):
-                hits.append((int(r.note), json.loads(r.values), now))
+                hits.append((int(r["note"]), json.loads(r["values"]), now))
         refused = False
-        changes = {}
+        changes: dict[int, dict] = {}
         for note, values, now in hits:
             differs = {f: f in sets and sets[f] != now[f] for f in LABEL_FIELDS}
             other = any(f not in FLAG_FIELDS and f not in IGNORED_EDITS and values.get(f) != v for f, v in sets.items())
@@ -459,7 +462,7 @@ def _fold_flags(key, rows: pd.DataFrame) -> pd.DataFrame:
                 continue
             changes.setdefault(note, {}).update({f: sets[f] for f, d in differs.items() if d})
         if refused:
-            out.append((int(seq), None, "refused", None, None, None, None))
+            out.append((seq, None, "refused", None, None, None, None))
             continue
         for note, edits in changes.items():
             before = list(state[note])
@@ -467,10 +470,14 @@ def _fold_flags(key, rows: pd.DataFrame) -> pd.DataFrame:
                 state[note][0] = _loose(edits["type_invoice_text"], "type_invoice_text")
             if "status_text" in edits:
                 state[note][1] = _loose(edits["status_text"], "status_text")
-            out.append((int(seq), note, "updated", before[0], before[1], state[note][0], state[note][1]))
-    return pd.DataFrame(out, columns=["seq", "note", "kind", "bty", "bst", "ty", "st"])[
-        ["seq", "note", "kind", "ty", "st", "bty", "bst"]
-    ]
+            out.append((seq, note, "updated", state[note][0], state[note][1], before[0], before[1]))
+    return out
+
+
+def _flag_value(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return bool(v)
 
 
 def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:

@@ -62,14 +62,18 @@ def parse_requests(
     if need_values:
         missing = missing | (F.size(ns) == 0)
     reason = F.when(missing, F.lit("missing_required")).when(bad, F.lit("bad_value"))
-    return requests.select(
-        "seq",
-        "ts",
-        "login",
-        pairs_to_map(nc).alias("conds"),
-        pairs_to_map(kept).alias("sets"),
-        conflicting(nc).alias("never"),
-        reason.alias("reason"),
+    # The pair expressions are costly to evaluate, and several joins read the result, so it is
+    # computed once and checkpointed (requests are few next to the tables they change).
+    return materialize(
+        requests.select(
+            "seq",
+            "ts",
+            "login",
+            pairs_to_map(nc).alias("conds"),
+            pairs_to_map(kept).alias("sets"),
+            conflicting(nc).alias("never"),
+            reason.alias("reason"),
+        )
     )
 
 
