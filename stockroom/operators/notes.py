@@ -494,16 +494,30 @@ def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Data
     only_flags = keyed.filter(F.size(F.map_keys("_sc")) == 0)
     found = union_all([with_static, match_rows(view, only_flags, "conds", NOTE_KINDS, req_cols)])
     if not only_flags.isEmpty():
-        # A request testing only labels may reach any note that some candidate request relabels;
-        # such a note is paired with every label-only request testing a label field.
-        relabeled = found.select("invoice_id", F.explode(F.map_keys("sets")).alias("_f")).filter(
-            F.col("_f").isin(list(LABEL_FIELDS))
-        ).select("invoice_id").distinct()
-        label_only = only_flags.select(*req_cols, F.explode(F.map_keys("conds")).alias("_f")).filter(
-            F.col("_f").isin(list(FLAG_FIELDS))
-        ).dropDuplicates(["seq"]).withColumn("_any", F.lit(1))
-        reach = view.join(relabeled, "invoice_id", "left_semi").withColumn("_any", F.lit(1))
-        extra = reach.join(label_only, "_any", "inner").drop("_any", "_f")
+        # A request testing only flags can reach a note once some candidate request relabels it:
+        # such a note can then show either label (and either boolean) of the relabeled flag. The
+        # pairs come from an equi-join on (field, value), so a request meets only notes whose flag
+        # can take the value it tests.
+        relabeled = found.select("invoice_id", F.explode(F.map_keys("sets")).alias("_r")).filter(
+            F.col("_r").isin(list(LABEL_FIELDS))
+        ).distinct()
+        type_side = F.array(
+            *[F.struct(F.lit(f).alias("_f"), F.lit(v).alias("_v")) for f, v in [
+                ("type_invoice_text", S.TYPE_LABEL_TRUE), ("type_invoice_text", S.TYPE_LABEL_FALSE),
+                ("type_invoice_bool", "true"), ("type_invoice_bool", "false")]]
+        )
+        status_side = F.array(
+            *[F.struct(F.lit(f).alias("_f"), F.lit(v).alias("_v")) for f, v in [
+                ("status_text", S.STATUS_LABEL_TRUE), ("status_text", S.STATUS_LABEL_FALSE),
+                ("status_bool", "true"), ("status_bool", "false")]]
+        )
+        reachable = relabeled.select(
+            "invoice_id",
+            F.explode(F.when(F.col("_r") == "type_invoice_text", type_side).otherwise(status_side)).alias("_fv"),
+        ).select("invoice_id", "_fv._f", "_fv._v")
+        tested = only_flags.select(*req_cols, F.explode("conds").alias("_f", "_v"))
+        reach = reachable.join(tested, ["_f", "_v"], "inner").select("invoice_id", *req_cols).dropDuplicates(["invoice_id", "seq"])
+        extra = view.join(reach, "invoice_id", "inner")
         found = union_all([found, extra.select(*found.columns)])
     canon = F.to_json(F.struct(*[canonical_column(F.col(c), NOTE_KINDS[c]).alias(c) for c in NOTE_KINDS if c in view.columns]))
     pairs = materialize(
