@@ -29,16 +29,3 @@ def parse_double(value: Column) -> Column:
     t = F.trim(value)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
-
-def readable(value: Column, kind: str) -> Column:
-    """Whether a supplied value reads as `kind` ('long', 'int', 'double' or 'string')."""
-    if kind == "string":
-        return F.lit(True)
-    parsed = {"long": parse_long, "int": parse_int, "double": parse_double}[kind](value)
-    return parsed.isNotNull()
-
-
-def parse_as(value: Column, kind: str) -> Column:
-    if kind == "string":
-        return value
-    return {"long": parse_long, "int": parse_int, "double": parse_double}[kind](value)

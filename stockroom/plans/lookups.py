@@ -79,9 +79,3 @@ def invoices_hidden_from_view(spark: SparkSession, root: str) -> DataFrame:
     db = load_db(spark, root, ["invoice", "invoice_detail", "details", "invoice_employee", "employee", "counteragent"])
     return stock.invoices_hidden_from_view(db)
 
-
-def lowest_partner_ids(spark: SparkSession, root: str) -> DataFrame:
-    """The lowest partner id of every distinct partner name."""
-    return lookups.lowest_id_by(read_table(spark, root, "counteragent"), ["counteragent_name"], "counteragent_id").select(
-        "counteragent_name", F.col("counteragent_id")
-    )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schema as S
-from stockroom.sources.tables import read_table, table_path
+from stockroom.sources.tables import table_path
 
 MANIFEST_DIR = "_manifest"
 MANIFEST_SCHEMA = "table_name string, path string, mode string, row_count bigint, high_water bigint, seq int"
@@ -203,6 +203,3 @@ def publish_changes(
 def read_back(spark: SparkSession, segment: Segment) -> DataFrame:
     return spark.read.parquet(segment.path)
 
-
-def load_input_db(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t) for t in tables}
