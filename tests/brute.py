@@ -91,9 +91,11 @@ EMPLOYEE_KINDS = {
 }
 
 
-def update_where(root: str) -> list[dict]:
+def update_where(root: str, login: str | None = None) -> list[dict]:
     rows = table(root, "counteragent")
     for r in requests(root, "update", "counteragent"):
+        if login is not None and r["login"] != login:
+            continue
         try:
             conds = parse(r["conditions"], COUNTERAGENT_KINDS)
             sets = parse(r["assignments"], COUNTERAGENT_KINDS)
@@ -108,11 +110,13 @@ def update_where(root: str) -> list[dict]:
     return rows
 
 
-def delete_where(root: str) -> list[dict]:
+def delete_where(root: str, login: str | None = None) -> list[dict]:
     rows = table(root, "employee")
     assign = table(root, "invoice_employee")
     refs = {a["responsible"] for a in assign} | {a["granted_access"] for a in assign}
     for r in requests(root, "delete", "employee"):
+        if login is not None and r["login"] != login:
+            continue
         try:
             conds = parse(r["conditions"], EMPLOYEE_KINDS)
         except ValueError:
