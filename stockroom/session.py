@@ -71,13 +71,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write a DataFrame to the shared checkpoint folder and cut its lineage.
+    """Write a DataFrame as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used between chained steps whose plans would otherwise repeat their inputs many times; the
-    checkpoint survives lost executors, unlike a local one.
+    Used between chained steps whose plans would otherwise repeat their inputs many times. The
+    input is computed once (an RDD checkpoint would compute it twice unless cached), the result
+    is columnar, and it survives lost executors, unlike a local checkpoint.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    path = os.path.join(root, "stockroom-steps", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
