@@ -8,7 +8,7 @@ the running time: a document stays if it passes all of them.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +85,12 @@ def order_rules(docs: DataFrame, rules: Mapping[str, Column], fraction: float =
     return sorted(rules, key=lambda name: (-gain[name], name))
 
 
-def judge_quality(docs: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Mapping[str, Column], order: Sequence[str] | None = None) -> DataFrame:
     """All rows and columns of docs, and `kept`: true if no rule fails (it replaces a column of that name).
 
-    A rule that yields null doesn't fail the document.
+    A rule that yields null doesn't fail the document. The order is measured on docs unless given.
     """
     kept = F.lit(True)
-    for name in reversed(order_rules(docs, rules)):
+    for name in reversed(order or order_rules(docs, rules)):
         kept = F.when(rules[name], False).otherwise(kept)
     return docs.select(*keep_names(docs, "kept"), kept.alias("kept"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import mixing, quality_rules, simhash, urls
+from stockroom.llm import mixing, packing, quality_rules, simhash, tokens, urls, vector_search
 from stockroom.llm.common import read_table
 
+SEQUENCE_TOKENS = 2048
+
 # Which sites the crawl may use: host, path, action. The longest rule that fits a page decides.
 SITE_RULES = [
     ("com", "/", "allow"),
@@ -26,6 +30,28 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return grouped.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def rank_file() -> str:
+    """The byte-level vocabulary of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.cut_pieces(tokens.add_ids(docs, rank_file()).drop("text"), SEQUENCE_TOKENS)
+    # the ids themselves aren't wanted here, so only their checksum goes through the packing
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one by inner product."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", vector_search.fixed_point(F.col("embedding")).alias("weights")
+    )
+    return vector_search.top_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix of one and a half times the corpus, by source weight."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
@@ -44,9 +70,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document, and whether it passes all quality rules."""
     docs = read_table(spark, root, "documents")
     measured = docs.select("doc_id", *[m.alias(n) for n, m in quality_rules.text_measures(F.col("text")).items()])
+    order = quality_rules.order_rules(docs, quality_rules.standard_rules(quality_rules.text_measures(F.col("text"))))
     rules = quality_rules.standard_rules({n: F.col(n) for n in measured.columns})
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    judged = quality_rules.judge_quality(measured, rules).withColumn("base_failed", failed)
+    judged = quality_rules.judge_quality(measured, rules, order).withColumn("base_failed", failed)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
