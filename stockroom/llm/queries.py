@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import mixing, packing, quality_rules, simhash, tokens, urls, vector_search
+from stockroom.llm import mixing, packing, pii, quality_rules, simhash, tokens, urls, vector_search
 from stockroom.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +44,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the certain spans, and all spans."""
+    found = pii.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    names = F.array(*[F.lit(k) for k in pii.KINDS])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda n: F.size(F.filter("strict", lambda s: s["kind"] == n)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(n).alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)],
+        F.sha2(written("strict"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors closest to every fiftieth one by inner product."""
     vectors = read_table(spark, root, "embeddings").select(
