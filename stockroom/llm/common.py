@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.session import ship_package
+
 # ASCII white space; every other character, non-breaking and wide spaces included, is part of a word.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,6 +23,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def send_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Prepare a session for Python functions over texts: ship the package, keep batches of rows small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with the value computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import keep_names
+from stockroom.llm.tokens import add_ids
 from stockroom.session import materialize, ship_package
 
 # Up to this many rows of (input partition, length, count), about 50 MB, are sent to every executor.
@@ -71,16 +72,16 @@ def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
     Columns of docs stay, ids now being the piece's; piece, start and length are added.
     """
     kept = keep_names(docs, "ids", "piece", "start", "length")
-    total = F.length("ids") / 4
-    pieces = F.ceil(total / capacity).cast("int")
-    rows = docs.select(
-        *kept, "ids", (total - (pieces - 1) * capacity).cast("long").alias("head"),
-        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-    )
-    start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(F.col("head") + (F.col("piece") - 1) * capacity).cast("long")
-    length = F.when(F.col("piece") == 0, F.col("head")).otherwise(F.lit(capacity)).cast("long")
-    own = F.substr("ids", (start * 4 + 1).cast("int"), (length * 4).cast("int"))
-    return rows.select(*kept, "piece", start.alias("start"), length.alias("length"), own.alias("ids"))
+    total = (F.length("ids") / 4).cast("int")
+    last = F.floor((total - 1) / capacity).cast("int")
+
+    def cut(piece: Column) -> Column:
+        end = total - (last - piece) * capacity
+        start = F.greatest(end - capacity, F.lit(0))
+        own = F.substr("ids", start * 4 + 1, (end - start) * 4)
+        return F.struct(piece.alias("piece"), start.cast("long").alias("start"), (end - start).cast("long").alias("length"), own.alias("ids"))
+
+    return docs.select(*kept, F.explode(F.transform(F.sequence(F.lit(0), last), cut)).alias("_piece")).select(*kept, "_piece.*")
 
 
 def _count_up(capacity: int):
@@ -143,10 +144,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, rank_file: str, capacity: int) -> DataFrame:
-    """Tokenise docs (column text), cut long ones and pack all: one row per piece, with its ids.
+    """Tokenise docs (column text), cut long ones and pack all: one row per piece, with its ids, without the text.
 
     Null and empty texts are a lone end id. See cut_pieces and pack_pieces for the columns.
     """
-    from stockroom.llm.tokens import add_ids
-
-    return pack_pieces(cut_pieces(add_ids(docs, rank_file), capacity), capacity)
+    return pack_pieces(cut_pieces(add_ids(docs, rank_file).drop("text"), capacity), capacity)

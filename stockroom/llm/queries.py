@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import mixing, packing, pii, quality_rules, simhash, tokens, urls, vector_search
+from stockroom.llm import mixing, packing, pii, quality_model, quality_rules, simhash, tokens, urls, vector_search
 from stockroom.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +44,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document's text is; a third of the documents is held out from learning."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    good = read_table(spark, root, "labels").where("quality = 1").where(fold != 1)
+    net = quality_model.learn_quality(docs.where(fold != 1), good)
+    scored = quality_model.score_quality(docs, net)
+    held_out = F.coalesce(fold == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and a checksum of the certain spans, and all spans."""
     found = pii.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import keep_names
-from stockroom.session import materialize, ship_package
+from stockroom.llm.common import keep_names, send_texts
+from stockroom.session import materialize
 
 BITS = 64
 
@@ -43,7 +43,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def add_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """docs with column fingerprint, the signed 64-bit SimHash of its text."""
-    ship_package(docs.sparkSession)
+    send_texts(docs.sparkSession)
 
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

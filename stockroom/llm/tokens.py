@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import ship_package
+from stockroom.llm.common import send_texts
 
 # How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ def encode(text: str | None, rank_file: str) -> np.ndarray:
 
 def add_ids(docs: DataFrame, rank_file: str, end_id: int = 0) -> DataFrame:
     """docs with column ids: the text's subword ids and an end id, as little-endian 32-bit integers."""
-    ship_package(docs.sparkSession)
+    send_texts(docs.sparkSession)
 
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         end = np.array([end_id], dtype="<u4").tobytes()

@@ -45,7 +45,7 @@ def test_plan_uses_every_piece_and_few_sequences():
 
 @pytest.mark.parametrize("capacity", [64, 2048])
 def test_sequences_hold_the_documents(spark, capacity):
-    docs = spark.createDataFrame([(i % 8, t, "x") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, offset string")
+    docs = spark.createDataFrame([(i % len(TEXTS), t, "x") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, offset string")
     rows = packing.pack_documents(docs.repartition(5), RANKS, capacity).toPandas()
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         ends = np.cumsum(sequence["length"])
@@ -54,7 +54,7 @@ def test_sequences_hold_the_documents(spark, capacity):
     assert (rows.loc[rows["piece"] > 0, "length"] == capacity).all()
     whole = sorted(tokens.encode(t, RANKS).tobytes() + b"\0" * 4 for t in TEXTS * 3)
     pieces = []
-    for _, same in rows.groupby([rows["doc_id"], rows["text"].fillna("")]):
+    for _, same in rows.groupby("doc_id"):
         copies = (same["piece"] == 0).sum()
         one = same.sort_values("start").drop_duplicates("start")
         assert len(one) * copies == len(same)
