@@ -84,16 +84,18 @@ def train(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int =
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """The share of good texts in the mixed ones.
 
-    Above any score, mixed texts are at least that share times as frequent as good ones; the
-    lowest such ratio, on texts the scoring network hasn't seen, is the estimate. Ranges that hold
-    few texts get an allowance for chance.
+    Above any score, mixed texts are at least that share times as frequent as good ones. The lowest
+    ratio over levels that keep most good texts is the estimate, taken on the half of the texts that
+    the scoring network hasn't seen, and averaged over both halves.
     """
-    net = train(good[::2], mixed[::2], None)
-    g, m = np.sort(net.logit(good[1::2])), np.sort(net.logit(mixed[1::2]))
-    levels = np.quantile(g, np.linspace(0, 0.9, 91))
-    above = lambda z: 1 - np.searchsorted(z, levels) / len(z)
-    chance = np.sqrt(1 / len(g)) + np.sqrt(1 / len(m))
-    return float(np.clip(((above(m) + chance * 0.5) / above(g)).min(), 0.05, 0.98))
+    lowest = []
+    for half in (0, 1):
+        net = train(good[half::2], mixed[half::2], None, steps=150)
+        g, m = np.sort(net.logit(good[1 - half :: 2])), np.sort(net.logit(mixed[1 - half :: 2]))
+        levels = np.quantile(g, np.linspace(0.02, 0.3, 15))
+        above = lambda z: 1 - np.searchsorted(z, levels) / len(z)
+        lowest.append((above(m) / above(g)).min())
+    return float(np.clip(np.mean(lowest), 0.05, 0.98))
 
 
 def sample_features(docs: DataFrame, most: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import mixing, packing, pii, quality_model, quality_rules, simhash, tokens, urls, vector_search
+from stockroom.llm import html_text, lm_scoring, mixing, packing, pii, quality_model, quality_rules, simhash, tokens, urls, vector_search
 from stockroom.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -44,6 +44,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = html_text.extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How good every document's text is; a third of the documents is held out from learning."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
@@ -77,6 +83,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.top_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to language models learnt from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    # the text isn't wanted again, so it needn't travel with the scores
+    scored = lm_scoring.score_texts(docs, ~F.col("held_out"), rank_file(), carry=("doc_id", "held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix of one and a half times the corpus, by source weight."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
