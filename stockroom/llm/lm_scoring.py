@@ -24,7 +24,7 @@ from stockroom.session import materialize
 
 END = b""  # what ends a text counts as one more word, which no other can be
 FREQUENT_WORDS = 100_000  # so many counts are known to every task; rarer words are joined
-TRAINED_SHARE = 64  # the attention head sees one block in so many
+TRAINED_SHARE = 64  # the attention head learns from one text in so many, others in each round
 ROUNDS = 2
 
 
@@ -99,7 +99,10 @@ def count_ids(learning: DataFrame, size: int = 1 << 16) -> np.ndarray:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for ids in _ids(batch):
-                np.add.at(total, ids, 1)
+                if len(ids) < 1000:
+                    np.add.at(total, ids.astype(np.int64), 1)
+                else:
+                    total += np.bincount(ids, minlength=size)
         place = np.flatnonzero(total)
         yield pd.DataFrame({"place": place, "value": total[place].astype(float)})
 
@@ -131,10 +134,12 @@ def train_attention(learning: DataFrame, vocabulary: Vocabulary) -> Attention:
 
         def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, blocks = Attention(model.pairs, list(model.parts)), []
+            passed = 0
             for batch in batches:
-                seen, wanted, _ = to_blocks([vocabulary.class_of[i] for i in _ids(batch)], vocabulary.classes)
-                picked = slice(turn * TRAINED_SHARE // ROUNDS, None, TRAINED_SHARE)
-                blocks.append((seen[picked], wanted[picked]))
+                ids = _ids(batch)
+                first = (turn * TRAINED_SHARE // ROUNDS - passed) % TRAINED_SHARE
+                passed += len(ids)
+                blocks.append(to_blocks([vocabulary.class_of[i] for i in ids[first::TRAINED_SHARE]], vocabulary.classes)[:2])
                 if sum(len(s) for s, _ in blocks) >= 4096:
                     own.train(*map(np.concatenate, zip(*blocks)))
                     blocks = []
@@ -177,11 +182,14 @@ def score_texts(docs: DataFrame, learn_from: Column, rank_file: str, carry: Sequ
         for texts, all_ids in batches:
             out = []
             for text in texts:
-                found = Counter(words_of(text))
-                rare = {w: n for w, n in found.items() if w not in known}
-                sure = sum(known[w] * n for w, n in found.items() if w in known)
-                n = found.total()
-                out.append((n, n - sum(rare.values()), sure, [{"word": w, "times": t} for w, t in rare.items()]))
+                words, sure, rare = words_of(text), 0.0, []
+                for word in words:
+                    likely = known.get(word)
+                    if likely is None:
+                        rare.append(word)
+                    else:
+                        sure += likely
+                out.append((len(words), len(words) - len(rare), sure, rare))
             ids = [np.frombuffer(x, "<u2") for x in all_ids]
             likely = np.array([vocabulary.within[i].sum() for i in ids])
             seen, wanted, owner = to_blocks([vocabulary.class_of[i] for i in ids], vocabulary.classes)
@@ -189,13 +197,13 @@ def score_texts(docs: DataFrame, learn_from: Column, rank_file: str, carry: Sequ
             frame = pd.DataFrame(out, columns=["n_tokens", "n_sure", "sure", "rare"])
             yield frame.assign(score=likely / math.log(10))
 
-    shape = "n_tokens long, n_sure long, sure double, rare array<struct<word:binary,times:long>>, score double"
+    shape = "n_tokens long, n_sure long, sure double, rare array<binary>, score double"
     scored = materialize(rows.select("doc", "row", F.pandas_udf(scores, shape)("text", "ids").alias("s")))
-    rare = scored.select("row", F.explode("s.rare").alias("r")).select("row", "r.*").join(words.counts, "word", "left")
+    rare = scored.select("row", F.explode("s.rare").alias("word")).join(words.counts, "word", "left")
     n = F.coalesce("n", F.lit(0))
     rest = rare.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_found"),
-        F.sum(F.col("times") * (F.log10(n + 0.1) - words.scale)).alias("unsure"),
+        F.count_if(n > 0).alias("n_found"),
+        F.sum(F.log10(n + 0.1) - words.scale).alias("unsure"),
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     return scored.join(rest, "row", "left").select(
