@@ -16,7 +16,7 @@ from stockroom.operators.matching import pairs_to_map
 from stockroom.sources.textlines import numbered_lines
 
 LINE = r"^(.*?): (\S+) table (\S+), (.*), time (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2});$"
-PAIR = r"(\w+) = ('(?:[^']|'')*'|-?[0-9]+)"
+PAIR = r"(\w+) = ('[^']*+(?:''[^']*+)*+'|-?[0-9]+)"
 SEPARATOR = " new value "
 BARE = r"^-?[0-9]+$"
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schema as S
-from stockroom.sources.tables import table_path
+from stockroom.sources.tables import file_system, path_exists, table_path
 
 MANIFEST_DIR = "_manifest"
 MANIFEST_SCHEMA = "table_name string, path string, mode string, row_count bigint, high_water bigint, seq int"
@@ -34,19 +34,8 @@ class Segment:
     high_water: int | None
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -164,9 +153,9 @@ def snapshot_restore(
     return read_segments(spark, segments), read_manifest(spark, version_dir)
 
 
-def base_segments(root: str, tables: list[str]) -> list[Segment]:
+def base_segments(spark: SparkSession, root: str, tables: list[str]) -> list[Segment]:
     """Segments pointing at the tables of an input data folder, which are never rewritten."""
-    return [Segment(t, table_path(root, t), "base", None, None) for t in tables]
+    return [Segment(t, table_path(spark, root, t), "base", None, None) for t in tables]
 
 
 def publish_changes(

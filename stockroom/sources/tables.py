@@ -12,12 +12,25 @@ from stockroom import schema as S
 Db = Mapping[str, DataFrame]
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table `name` lies under a data folder: `<root>/<name>.parquet` or `<root>/<name>`."""
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table `name` lies under a data folder: `<root>/<name>.parquet`, else `<root>/<name>`.
+
+    Either may be one file or a folder of files, in any store Spark can read.
+    """
     flat = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("s3", "gs:", "abfs", "hdfs", "dbfs")) or os.path.exists(flat):
-        return flat
-    return os.path.join(root, name)
+    return flat if path_exists(spark, flat) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,7 +39,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         schema = S.CHANGE_REQUESTS_SCHEMA
     else:
         schema = S.TABLES[name].schema
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))
 
 
 def load_db(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:

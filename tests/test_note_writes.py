@@ -1,12 +1,21 @@
 """Goods-note writes against one-by-one reference implementations."""
 
+import datetime as dt
+
 import pytest
 
-from stockroom.plans import notes
+from stockroom.plans import forms, notes
 from tests import brute
 from tests.oracle import multiset, spark_rows
 
 
+@pytest.fixture(autouse=True, scope="module")
+def typed_dates(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        read = spark_rows(forms.normalize_datetime(spark, f"{data_dir}/{folder}"))
+        brute.DATES.update({typed: date and dt.datetime.fromisoformat(date) for typed, date in read})
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_update_invoice_status_only(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
