@@ -40,9 +40,3 @@ def decode_image(image: Column | str, table: str) -> Column:
     """
     c = F.col(image) if isinstance(image, str) else image
     return F.from_json(c, S.TABLES[table].schema)
-
-
-def image_map(image: Column | str) -> Column:
-    """A row image as a map from key to its JSON value text, for column-by-column comparison."""
-    c = F.col(image) if isinstance(image, str) else image
-    return F.from_json(c, T.MapType(T.StringType(), T.StringType()))

@@ -9,13 +9,15 @@ Sequential rules become set rules where the semantics allow:
   depends only on whether its id is stored or was supplied by an earlier request.
 * Status-only edits. A request's previous status is that of the previous accepted request for
   the same note (a lag window per note), else the stored status.
-* Flag edits through the view can be refused depending on the current labels, so each group of
-  notes linked by requests folds its requests in seq order.
+* Flag edits through the view can be refused depending on the current labels of any note they
+  match. Each note folds its own requests in seq order, given the refused ones; that repeats until
+  the refused requests stay the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 from collections.abc import Mapping
 
@@ -28,7 +30,7 @@ from stockroom.functions.datetime import parse_datetime
 from stockroom.functions.requests import first_value, supplied_pairs
 from stockroom.functions.text import is_supplied, partner_name
 from stockroom.functions.values import parse_int, parse_long
-from stockroom.operators.folds import fold_groups, merged_units
+from stockroom.operators.folds import fold_groups
 from stockroom.operators.ids import assign_ids, high_water
 from stockroom.operators.lookups import EMPLOYEE_NAME_FIELDS, lowest_id_by
 from stockroom.operators.matching import canonical_column, match_rows
@@ -81,7 +83,10 @@ def _stage_removed(table: str, rows: DataFrame) -> DataFrame:
 
 
 def status_only_changes(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
-    """Change only note statuses, rejecting any other edit and skipping an unchanged status."""
+    """Change only note statuses, rejecting any other edit and skipping an unchanged status.
+
+    A blank note id cannot be read, so it is a bad value.
+    """
     note_text = first_value("conditions", "invoice_id")
     note = parse_long(note_text)
     values = supplied_pairs("assignments")
@@ -90,9 +95,8 @@ def status_only_changes(db: Db, requests: DataFrame, start_log_id: int) -> dict[
     status = flags.parse_boolean(status_text)
     reason = (
         F.when(others, F.lit("field_not_editable"))
-        .when(is_supplied(note_text) & note.isNull(), F.lit("bad_value"))
-        .when(status_text.isNotNull() & status.isNull(), F.lit("bad_value"))
-        .when(~is_supplied(note_text) | status_text.isNull(), F.lit("missing_required"))
+        .when(note.isNull() | (status_text.isNotNull() & status.isNull()), F.lit("bad_value"))
+        .when(status_text.isNull(), F.lit("missing_required"))
     )
     req = requests.select("seq", "ts", note.alias("note"), status.alias("status"), reason.alias("reason"))
     ok = req.filter(F.col("reason").isNull())
@@ -143,7 +147,7 @@ def delete_notes(db: Db, requests: DataFrame, start_log_id: int, purge_parts: bo
 
     With `purge_parts`, a matched row's part is deleted too unless a remaining line still names it.
     """
-    parsed = parse_requests(requests, NOTE_KINDS, need_conditions=True, need_values=False)
+    parsed = parse_requests(requests, NOTE_KINDS, need_conditions=True, need_values=False, partner_quotes=False)
     usable = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
     view = materialize(note_view_with_parts(db) if purge_parts else invoice_details_view(db))
     keep = ["seq", "ts", "invoice_id"] + (["detailid"] if purge_parts else [])
@@ -356,30 +360,33 @@ def insert_notes(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Da
         stage_audit(hsteps.filter(F.col("before").isNull()), "invoice", "INSERT", [F.col("seq"), F.lit(0), F.lit(0)], None, F.col("after"), F.col("ts")),
         stage_audit(hsteps.filter(F.col("before").isNotNull()), "invoice", "UPDATE", [F.col("seq"), F.lit(0), F.lit(0)], F.col("before"), F.col("after"), F.col("ts")),
     ]
-    # Lines: quantities add per (note, part), onto a stored line if there is one.
+    # Lines: a request's quantity adds to every stored line of its (note, part), else makes a line.
     asks = actions.select("seq", "ts", "note_id", "detail_id", "employee_id", F.col("quantity").cast("bigint").alias("q"))
-    stored_lines = db["invoice_detail"].groupBy("invoiceid", "detailid").agg(
-        F.when(F.count("quantity") == F.count(F.lit(1)), F.sum(F.col("quantity").cast("bigint"))).alias("_sq"),
-        F.lit(True).alias("_stored"),
-    )
     lw = Window.partitionBy("note_id", "detail_id").orderBy("seq")
-    lsteps = asks.join(stored_lines, (asks["note_id"] == stored_lines["invoiceid"]) & (asks["detail_id"] == stored_lines["detailid"]), "left")
-    running = F.sum("q").over(lw.rowsBetween(Window.unboundedPreceding, 0))
-    lsteps = lsteps.withColumn("_upto", running).withColumn("_first", F.row_number().over(lw) == 1)
-    lsteps = lsteps.withColumn("_after", F.when(F.col("_stored").isNotNull(), F.col("_sq") + F.col("_upto")).otherwise(F.col("_upto")))
-    lsteps = materialize(lsteps.withColumn("_before", F.col("_after") - F.col("q")))
+    running = asks.withColumn("_upto", F.sum("q").over(lw.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_first", F.row_number().over(lw) == 1
+    )
+    lines = db["invoice_detail"]
+    lsteps = running.join(lines, (running["note_id"] == lines["invoiceid"]) & (running["detail_id"] == lines["detailid"]), "left")
+    lsteps = materialize(
+        lsteps.withColumn("_line", F.row_number().over(Window.partitionBy("seq").orderBy("quantity")))
+        .withColumn("_made", F.col("_first") & F.col("invoiceid").isNull())
+        .withColumn("_after", F.col("_upto") + F.when(F.col("invoiceid").isNull(), F.lit(0)).otherwise(F.col("quantity")))
+    )
 
     def line_of(q: Column) -> Column:
         return F.struct(F.col("note_id").alias("invoiceid"), F.col("detail_id").alias("detailid"), q.cast("int").alias("quantity"))
 
-    staged.append(stage_audit(lsteps.filter(F.col("_first") & F.col("_stored").isNull()), "invoice_detail", "INSERT", [F.col("seq"), F.lit(1), F.lit(0)], None, line_of(F.col("_after")), F.col("ts")))
-    staged.append(stage_audit(lsteps.filter(~(F.col("_first") & F.col("_stored").isNull())), "invoice_detail", "UPDATE", [F.col("seq"), F.lit(1), F.lit(0)], line_of(F.col("_before")), line_of(F.col("_after")), F.col("ts")))
-    totals = lsteps.groupBy("note_id", "detail_id").agg(F.sum("q").alias("_add"))
-    lines = db["invoice_detail"]
-    extended = lines.join(totals, (lines["invoiceid"] == totals["note_id"]) & (lines["detailid"] == totals["detail_id"]), "left").select(
+    line_order = [F.col("seq"), F.lit(1), F.col("_line")]
+    after = line_of(F.col("_after"))
+    staged.append(stage_audit(lsteps.filter("_made"), "invoice_detail", "INSERT", line_order, None, after, F.col("ts")))
+    staged.append(stage_audit(lsteps.filter("not _made"), "invoice_detail", "UPDATE", line_order, line_of(F.col("_after") - F.col("q")), after, F.col("ts")))
+    totals = asks.groupBy("note_id", "detail_id").agg(F.sum("q").alias("_add"))
+    same_pair = (lines["invoiceid"] == totals["note_id"]) & (lines["detailid"] == totals["detail_id"])
+    extended = lines.join(totals, same_pair, "left").select(
         "invoiceid", "detailid", F.when(F.col("_add").isNotNull(), (F.col("quantity") + F.col("_add")).cast("int")).otherwise(F.col("quantity")).alias("quantity")
     )
-    new_pairs = totals.join(stored_lines, (totals["note_id"] == stored_lines["invoiceid"]) & (totals["detail_id"] == stored_lines["detailid"]), "left_anti")
+    new_pairs = totals.join(lines, same_pair, "left_anti")
     line_table = extended.unionByName(new_pairs.select(F.col("note_id").alias("invoiceid"), F.col("detail_id").alias("detailid"), F.col("_add").cast("int").alias("quantity")))
     # Assignments: added unless present, by the first request asking for the pair.
     added = _new_assignments(db, asks)
@@ -426,51 +433,35 @@ FLAG_FOLD_SCHEMA = "seq long, note long, kind string, ty boolean, st boolean, bt
 
 
 def _fold_flags(key, rows: list[dict]) -> list[tuple]:
-    """Apply one group's flag edits in seq order; emit per updated note its flags before and after."""
-    state = {}
-    for r in rows:
-        if r["part"] == 0:
-            state[int(r["note"])] = [_flag_value(r["ty"]), _flag_value(r["st"])]
-    by_seq: dict[int, list[dict]] = {}
-    for r in rows:
-        if r["part"] == 1:
-            by_seq.setdefault(int(r["seq"]), []).append(r)
+    """Apply one note's candidate edits in seq order, leaving out those refused elsewhere.
+
+    Emits, per edit that matches the note: 'refusal' if the note refuses it; else, unless it is
+    refused, 'edit' (a label differs) or 'same', with the note's flags after and before.
+    """
+    state = [_flag_value(rows[0]["ty"]), _flag_value(rows[0]["st"])]
     out = []
-    for seq in sorted(by_seq):
-        group = by_seq[seq]
-        tests = json.loads(group[0]["tests"])
-        sets = json.loads(group[0]["assigns"])
-        hits = []
-        for r in group:
-            ty, st = state[int(r["note"])]
-            now = {
-                "type_invoice_text": _label(ty, "type_invoice_text"),
-                "status_text": _label(st, "status_text"),
-                "type_invoice_bool": None if ty is None else str(ty).lower(),
-                "status_bool": None if st is None else str(st).lower(),
-            }
-            if all(now[f] is not None and now[f] == v for f, v in tests.items() if f in FLAG_FIELDS):
-                hits.append((int(r["note"]), json.loads(r["values"]), now))
-        refused = False
-        changes: dict[int, dict] = {}
-        for note, values, now in hits:
-            differs = {f: f in sets and sets[f] != now[f] for f in LABEL_FIELDS}
-            other = any(f not in FLAG_FIELDS and f not in IGNORED_EDITS and values.get(f) != v for f, v in sets.items())
-            if not any(differs.values()):
-                if other:
-                    refused = True
-                continue
-            changes.setdefault(note, {}).update({f: sets[f] for f, d in differs.items() if d})
-        if refused:
-            out.append((seq, None, "refused", None, None, None, None))
+    for seq, group in itertools.groupby(rows, key=lambda r: int(r["seq"])):
+        group = list(group)
+        tests, sets = json.loads(group[0]["tests"]), json.loads(group[0]["assigns"])
+        ty, st = state
+        now = {
+            "type_invoice_text": _label(ty, "type_invoice_text"),
+            "status_text": _label(st, "status_text"),
+            "type_invoice_bool": None if ty is None else str(ty).lower(),
+            "status_bool": None if st is None else str(st).lower(),
+        }
+        if any(now[f] != v for f, v in tests.items() if f in FLAG_FIELDS):
             continue
-        for note, edits in changes.items():
-            before = list(state[note])
+        edits = {f: sets[f] for f in LABEL_FIELDS if f in sets and sets[f] != now[f]}
+        others = {f: v for f, v in sets.items() if f not in FLAG_FIELDS and f not in IGNORED_EDITS}
+        if not edits and others and any(values.get(f) != v for values in (json.loads(r["values"]) for r in group) for f, v in others.items()):
+            out.append((seq, key[0], "refusal", None, None, None, None))
+        elif not group[0]["refused"]:
             if "type_invoice_text" in edits:
-                state[note][0] = _loose(edits["type_invoice_text"], "type_invoice_text")
+                state[0] = _loose(edits["type_invoice_text"], "type_invoice_text")
             if "status_text" in edits:
-                state[note][1] = _loose(edits["status_text"], "status_text")
-            out.append((seq, note, "updated", state[note][0], state[note][1], before[0], before[1]))
+                state[1] = _loose(edits["status_text"], "status_text")
+            out.append((seq, key[0], "edit" if edits else "same", *state, ty, st))
     return out
 
 
@@ -480,62 +471,65 @@ def _flag_value(v):
     return bool(v)
 
 
-def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
-    """Change note type and status through their labels; other edits fail or are dropped."""
-    parsed = parse_requests(requests, NOTE_KINDS, need_conditions=True, need_values=True)
-    accepted = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
-    view = materialize(invoice_details_view(db))
-    static = F.map_filter("conds", lambda k, v: ~k.isin(list(FLAG_FIELDS)))
-    keyed = accepted.withColumn("_sc", static)
+def _edit_candidates(view: DataFrame, accepted: DataFrame) -> DataFrame:
+    """(view row, request) pairs that may match while the edits change labels.
+
+    Fields that no edit changes must match as they are. A request testing only flags may also reach
+    a note that another candidate relabels: such a note can show either label of that flag. These
+    pairs come from an equi-join on (field, value), so a request meets only notes whose flag can
+    take the value it tests.
+    """
     req_cols = ["seq", "ts", "conds", "sets"]
-    with_static = match_rows(view, keyed.filter(F.size(F.map_keys("_sc")) > 0), "_sc", NOTE_KINDS, req_cols)
-    # Requests testing only flags may match any note whose flags can take the tested values:
-    # the notes they match now, and the notes some other candidate request can relabel.
+    keyed = accepted.withColumn("_sc", F.map_filter("conds", lambda k, v: ~k.isin(list(FLAG_FIELDS))))
+    fixed = match_rows(view, keyed.filter(F.size(F.map_keys("_sc")) > 0), "_sc", NOTE_KINDS, req_cols)
     only_flags = keyed.filter(F.size(F.map_keys("_sc")) == 0)
-    found = union_all([with_static, match_rows(view, only_flags, "conds", NOTE_KINDS, req_cols)])
-    if not only_flags.isEmpty():
-        # A request testing only flags can reach a note once some candidate request relabels it:
-        # such a note can then show either label (and either boolean) of the relabeled flag. The
-        # pairs come from an equi-join on (field, value), so a request meets only notes whose flag
-        # can take the value it tests.
-        relabeled = found.select("invoice_id", F.explode(F.map_keys("sets")).alias("_r")).filter(
-            F.col("_r").isin(list(LABEL_FIELDS))
-        ).distinct()
-        type_side = F.array(
-            *[F.struct(F.lit(f).alias("_f"), F.lit(v).alias("_v")) for f, v in [
-                ("type_invoice_text", S.TYPE_LABEL_TRUE), ("type_invoice_text", S.TYPE_LABEL_FALSE),
-                ("type_invoice_bool", "true"), ("type_invoice_bool", "false")]]
-        )
-        status_side = F.array(
-            *[F.struct(F.lit(f).alias("_f"), F.lit(v).alias("_v")) for f, v in [
-                ("status_text", S.STATUS_LABEL_TRUE), ("status_text", S.STATUS_LABEL_FALSE),
-                ("status_bool", "true"), ("status_bool", "false")]]
-        )
-        reachable = relabeled.select(
-            "invoice_id",
-            F.explode(F.when(F.col("_r") == "type_invoice_text", type_side).otherwise(status_side)).alias("_fv"),
+    found = union_all([fixed, match_rows(view, only_flags, "conds", NOTE_KINDS, req_cols)])
+    if only_flags.isEmpty():
+        return found
+    shown = {
+        "type_invoice_text": [("type_invoice_text", S.TYPE_LABEL_TRUE), ("type_invoice_text", S.TYPE_LABEL_FALSE),
+                              ("type_invoice_bool", "true"), ("type_invoice_bool", "false")],
+        "status_text": [("status_text", S.STATUS_LABEL_TRUE), ("status_text", S.STATUS_LABEL_FALSE),
+                        ("status_bool", "true"), ("status_bool", "false")],
+    }
+    sides = {f: F.array(*[F.struct(F.lit(k).alias("_f"), F.lit(v).alias("_v")) for k, v in pairs]) for f, pairs in shown.items()}
+    tested = only_flags.select(*req_cols, F.explode("conds").alias("_f", "_v"))
+    met = materialize(found.select("invoice_id", *req_cols).dropDuplicates(["invoice_id", "seq"]))
+    for _ in LABEL_FIELDS:  # a relabelled flag can bring in edits of the other flag, once
+        relabeled = met.select("invoice_id", F.explode(F.map_keys("sets")).alias("_r")).filter(F.col("_r").isin(list(LABEL_FIELDS))).distinct()
+        takes = relabeled.select(
+            "invoice_id", F.explode(F.when(F.col("_r") == "type_invoice_text", sides["type_invoice_text"]).otherwise(sides["status_text"])).alias("_fv")
         ).select("invoice_id", "_fv._f", "_fv._v")
-        tested = only_flags.select(*req_cols, F.explode("conds").alias("_f", "_v"))
-        reach = reachable.join(tested, ["_f", "_v"], "inner").select("invoice_id", *req_cols).dropDuplicates(["invoice_id", "seq"])
-        extra = view.join(reach, "invoice_id", "inner")
-        found = union_all([found, extra.select(*found.columns)])
+        reached = takes.join(tested, ["_f", "_v"]).select("invoice_id", *req_cols)
+        met = materialize(met.unionByName(reached).dropDuplicates(["invoice_id", "seq"]))
+    return union_all([fixed, view.join(met.filter(F.forall(F.map_keys("conds"), lambda k: k.isin(list(FLAG_FIELDS)))), "invoice_id").select(*fixed.columns)])
+
+
+def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
+    """Change note type and status through their labels; other edits fail or are dropped.
+
+    Typed text compares exactly. A value that cannot be read differs from every stored one. The
+    outcomes hold, per request, the notes it matched and those whose flags it changed.
+    """
+    parsed = parse_requests(requests, NOTE_KINDS, keep_unreadable=True, partner_quotes=False)
+    accepted = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
+    view = materialize(invoice_details_view(db))
     canon = F.to_json(F.struct(*[canonical_column(F.col(c), NOTE_KINDS[c]).alias(c) for c in NOTE_KINDS if c in view.columns]))
     pairs = materialize(
-        found.select(F.col("invoice_id").alias("note"), "seq", "ts", F.to_json("conds").alias("tests"), F.to_json("sets").alias("assigns"), canon.alias("values"))
-    )
-    groups = merged_units(pairs.select("seq", "note"), "note", "seq")
-    stored = db["invoice"].select(F.col("invoice_id").alias("note"), F.col("type_invoice").alias("ty"), F.col("status").alias("st")).dropDuplicates(["note"])
-    touched = pairs.select("note").distinct()
-    note_rows = stored.join(touched, "note", "inner").join(groups, "note").select(
-        F.col("label").alias("grp"), F.lit(0).alias("part"), F.lit(None).cast("bigint").alias("seq"), "note", "ty", "st",
-        F.lit(None).cast("string").alias("tests"), F.lit(None).cast("string").alias("assigns"), F.lit(None).cast("string").alias("values"),
-    )
-    req_rows = pairs.join(groups, "note").select(
-        F.col("label").alias("grp"), F.lit(1).alias("part"), "seq", "note", F.lit(None).cast("boolean").alias("ty"),
-        F.lit(None).cast("boolean").alias("st"), "tests", "assigns", "values",
+        _edit_candidates(view, accepted).select(
+            F.col("invoice_id").alias("note"), "seq", F.col("type_invoice_bool").alias("ty"), F.col("status_bool").alias("st"),
+            F.to_json("conds").alias("tests"), F.to_json("sets").alias("assigns"), canon.alias("values"),
+        )
     )
-    folded = materialize(fold_groups(note_rows.unionByName(req_rows), ["grp"], ["part", "seq", "note"], _fold_flags, FLAG_FOLD_SCHEMA))
-    updates = folded.filter(F.col("kind") == "updated")
+    refused = db["invoice"].sparkSession.createDataFrame([], "seq bigint, refused boolean")
+    while True:
+        marked = pairs.join(refused, "seq", "left").withColumn("refused", F.coalesce("refused", F.lit(False)))
+        folded = materialize(fold_groups(marked, ["note"], ["seq"], _fold_flags, FLAG_FOLD_SCHEMA))
+        found = materialize(folded.filter(F.col("kind") == "refusal").select("seq", F.lit(True).alias("refused")).distinct())
+        if found.exceptAll(refused).isEmpty() and refused.exceptAll(found).isEmpty():
+            break
+        refused = found
+    updates = folded.filter(F.col("kind") == "edit")
     final = updates.groupBy("note").agg(F.max_by(F.struct("ty", "st"), "seq").alias("f"))
     inv = db["invoice"]
     table = inv.join(final, inv["invoice_id"] == final["note"], "left").select(
@@ -557,9 +551,43 @@ def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Data
         stage_audit(rows, "invoice", "UPDATE", [F.col("seq"), F.col("note")], image("bty", "bst"), image("ty", "st"), F.col("ts")),
         start_log_id,
     )
-    refused = folded.filter(F.col("kind") == "refused").select("seq", F.lit("field_not_editable").alias("reason"))
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(refused)
-    return {"table": table, "audit": audit, "rejects": rejects}
+    rejects = parsed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(
+        refused.select("seq", F.lit("field_not_editable").alias("reason"))
+    )
+    differs = ~(F.col("ty").eqNullSafe(F.col("bty")) & F.col("st").eqNullSafe(F.col("bst")))
+    reach = folded.filter(F.col("kind") != "refusal").groupBy("seq").agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(differs).alias("changed")
+    )
+    rejected = F.col("reason").isNotNull()
+    outcomes = parsed.select("seq").join(rejects, "seq", "left").join(reach, "seq", "left").select(
+        "seq",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("applied")).alias("outcome"),
+        *[F.when(rejected, F.lit(0)).otherwise(F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c in ("matched", "changed")],
+    )
+    return {"table": table, "audit": audit, "rejects": rejects, "outcomes": outcomes}
+
+
+def judge_edits_by_role(db: Db, requests: DataFrame) -> DataFrame:
+    """Accept or refuse note-view edits by role, each judged on the tables as given.
+
+    A manager's edits are accepted. A clerk's are, if every note they match gets another status; a
+    stored status of null counts as not differing. Anyone else's are refused, as are edits
+    without a condition or with an unreadable one. Returns seq, accepted and the notes matched.
+    """
+    parsed = parse_requests(requests, NOTE_KINDS, need_values=False, keep_unreadable=True, partner_quotes=False)
+    judged = parsed.filter(F.col("reason").isNull() & F.col("login").isin("clerk", "manager"))
+    hits = match_rows(materialize(invoice_details_view(db)), judged.filter(~F.col("never")), "conds", NOTE_KINDS, ["seq", "sets"])
+    typed = F.col("sets")["status_text"]
+    moves = F.coalesce(flags.text_to_boolean(typed, "status") != F.col("status_bool"), F.lit(False)) & typed.isNotNull()
+    reach = hits.groupBy("seq").agg(F.count_distinct("invoice_id").alias("_notes"), F.every(moves).alias("_moves"))
+    accepted = F.col("_judged").isNotNull() & ((F.col("login") == "manager") | F.coalesce("_moves", F.lit(True)))
+    return (
+        parsed.select("seq", "login")
+        .join(judged.select("seq", F.lit(True).alias("_judged")), "seq", "left")
+        .join(reach, "seq", "left")
+        .withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+        .select("seq", "accepted", F.when(F.col("accepted"), F.coalesce("_notes", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("notes"))
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -584,14 +612,16 @@ def fill_invoice_defaults(db: Db, new_notes: DataFrame, now: dt.datetime) -> dic
 
 def split_flat_rows(flat: DataFrame, start_id: int) -> dict[str, DataFrame]:
     """Split flat rows carrying part, employee, grantor and grant time into header, line and
-    assignment rows of new notes (one per distinct source note, ids above `start_id`), unmerged."""
+    assignment rows of new notes (one per distinct source note, ids above `start_id`), unmerged.
+
+    `line` and `grant` number the equal lines and assignments of a note, which stay apart."""
     sources = flat.select("invoice_id").distinct()
     ids = assign_ids(sources, start_id, "invoice_id", "_new")
     rows = flat.join(ids, "invoice_id").withColumn("invoice_id", F.col("_new")).drop("_new")
     header = rows.select(*NOTE_COLS).distinct()
-    lines = rows.select(F.col("invoice_id").alias("invoiceid"), "detailid", "quantity").distinct()
-    assigns = rows.select(F.col("invoice_id").alias("invoiceid"), "responsible", "granted_access", "when_granted").distinct()
-    return {"invoice": header, "invoice_detail": lines, "invoice_employee": assigns, "flat": rows}
+    lines = rows.select(F.col("invoice_id").alias("invoiceid"), "detailid", "quantity", "line").distinct().drop("line")
+    assigns = rows.select(F.col("invoice_id").alias("invoiceid"), "responsible", "granted_access", "when_granted", "grant").distinct().drop("grant")
+    return {"invoice": header, "invoice_detail": lines, "invoice_employee": assigns, "flat": rows.drop("line", "grant")}
 
 
 def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.views import warehouse_details_view
@@ -114,3 +114,53 @@ def invoices_hidden_from_view(db: Db) -> DataFrame:
         (F.col("_up") == 1).alias("unknown_partner"),
     )
     return out.filter(F.col("no_line") | F.col("no_assignment") | F.col("unknown_partner"))
+
+
+def quantities_per_note(db: Db) -> DataFrame:
+    """One row per note and part on it: the note's date and flags, and its distinct lines' total."""
+    totals = db["invoice_detail"].select("invoiceid", "detailid", "quantity").distinct().groupBy(
+        "invoiceid", F.col("detailid").alias("detail_id")
+    ).agg(F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("quantity"))
+    notes = db["invoice"].select("invoice_id", "date_time", "type_invoice", "status").distinct()
+    return totals.join(notes, totals["invoiceid"] == notes["invoice_id"], "inner").drop("invoiceid")
+
+
+def with_running_total(rows: DataFrame, amount: str, total: str) -> DataFrame:
+    """Each row with the sum of `amount` over its part's notes up to it, by (date_time, invoice_id).
+
+    Whole days are summed first, so a part on a large share of all notes is never sorted in one
+    task: a task sorts one part's days, or one part's notes of one day.
+    """
+    dated = rows.withColumn("_day", F.coalesce(F.to_date("date_time"), F.lit("0001-01-01").cast("date")))
+    earlier = Window.partitionBy("detail_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("detail_id", "_day").agg(F.sum(amount).alias("_sum")).select(
+        "detail_id", "_day", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    today = Window.partitionBy("detail_id", "_day").orderBy("date_time", "invoice_id").rowsBetween(Window.unboundedPreceding, 0)
+    return dated.join(days, ["detail_id", "_day"]).withColumn(total, F.col("_before") + F.sum(amount).over(today)).drop("_day", "_before")
+
+
+def stock_ledger(db: Db) -> DataFrame:
+    """Stock card of every part: each note that moved it, in time order, with the stock after it."""
+    signed = F.when(F.col("type_invoice"), F.col("quantity")).when(~F.col("type_invoice"), -F.col("quantity")).otherwise(F.lit(0))
+    moves = quantities_per_note(db).withColumn("moved", signed)
+    return with_running_total(moves, "moved", "balance").select("detail_id", "invoice_id", "date_time", "moved", "balance")
+
+
+def allocate_open_shipments(db: Db) -> DataFrame:
+    """Share each part's stock among outgoing notes in progress, oldest first.
+
+    Stock counts completed notes only, and is never below zero. Each note takes what earlier ones
+    leave, up to its quantity; `missing` is what it lacks.
+    """
+    moves = quantities_per_note(db)
+    stock = moves.filter("status").groupBy("detail_id").agg(
+        F.sum(F.when(F.col("type_invoice"), F.col("quantity")).otherwise(-F.col("quantity"))).alias("_stock")
+    )
+    wanted = moves.filter(~F.col("type_invoice") & ~F.coalesce("status", F.lit(False)) & (F.col("quantity") > 0))
+    queue = with_running_total(wanted, "quantity", "_asked").join(stock, "detail_id", "left")
+    left = F.coalesce("_stock", F.lit(0)) - (F.col("_asked") - F.col("quantity"))
+    covered = F.greatest(F.lit(0), F.least(left, "quantity"))
+    return queue.select(
+        "invoice_id", "detail_id", F.col("quantity").alias("wanted"), covered.alias("covered"), (F.col("quantity") - covered).alias("missing")
+    )

@@ -34,6 +34,8 @@ def parse_requests(
     need_values: bool = True,
     value_fields: list[str] | None = None,
     reject_bad_values: bool = True,
+    keep_unreadable: bool = False,
+    partner_quotes: bool = True,
 ) -> DataFrame:
     """seq, ts, login, conds and sets (field to canonical value maps) and a reason when rejected.
 
@@ -41,10 +43,12 @@ def parse_requests(
     rejected as missing_required; one whose integer or decimal text cannot be read as bad_value;
     one naming a field the target lacks as bad_value. `never` marks a request that tests one field
     against two values and so matches nothing. With `value_fields`, other assigned fields are
-    ignored; with `reject_bad_values` off, an unreadable value is ignored instead of rejected.
+    ignored; with `reject_bad_values` off, an unreadable value is ignored instead of rejected; with
+    `keep_unreadable` it stays as typed, so that it differs from every stored value. Without
+    `partner_quotes`, partner names compare exactly as typed.
     """
-    nc = normalized_pairs(F.col("conditions"), kinds)
-    ns = normalized_pairs(F.col("assignments"), kinds)
+    nc = normalized_pairs(F.col("conditions"), kinds, partner_quotes)
+    ns = normalized_pairs(F.col("assignments"), kinds, partner_quotes, keep_unreadable)
     known = F.array(*[F.lit(k) for k in kinds])
     unknown = F.exists(F.concat(nc, ns), lambda p: ~F.array_contains(known, p["field"]))
     bad = unreadable(nc) | unknown

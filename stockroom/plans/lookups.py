@@ -79,3 +79,10 @@ def invoices_hidden_from_view(spark: SparkSession, root: str) -> DataFrame:
     db = load_db(spark, root, ["invoice", "invoice_detail", "details", "invoice_employee", "employee", "counteragent"])
     return stock.invoices_hidden_from_view(db)
 
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_ledger(load_db(spark, root, ["invoice", "invoice_detail"]))
+
+
+def allocate_open_shipments(spark: SparkSession, root: str) -> DataFrame:
+    return stock.allocate_open_shipments(load_db(spark, root, ["invoice", "invoice_detail"]))

@@ -35,7 +35,7 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema, never an inferred one."""
-    if name == "change_requests":
+    if name.endswith("_requests"):
         schema = S.CHANGE_REQUESTS_SCHEMA
     else:
         schema = S.TABLES[name].schema

@@ -19,8 +19,8 @@ def table(root: str, name: str) -> list[dict]:
     return [dict(zip(cols, r)) for r in con_rows]
 
 
-def requests(root: str, action: str, target: str) -> list[dict]:
-    rows = table(root, "change_requests")
+def requests(root: str, action: str, target: str, batch: str = "change_requests") -> list[dict]:
+    rows = table(root, batch)
     out = [r for r in rows if r["action"] == action and r["target"] == target]
     return sorted(out, key=lambda r: r["seq"])
 
@@ -375,19 +375,22 @@ def note_value(field, text):
         if b is None:
             raise ValueError(field)
         return b
-    if kind == "text":
-        return text
-    return read_value(field, text, NOTE_KINDS)
+    return text if kind in ("text", "string") else read_value(field, text, NOTE_KINDS)
 
 
-def parse_note(pairs):
+def parse_note(pairs, keep_unreadable=False):
     out = {}
     for p in pairs:
         if not supplied(p["value"]):
             continue
         if p["field"] not in NOTE_KINDS:
             raise ValueError(p["field"])
-        v = note_value(p["field"], p["value"])
+        try:
+            v = note_value(p["field"], p["value"])
+        except ValueError:
+            if not keep_unreadable:
+                raise
+            v = p["value"]
         if p["field"] in out and out[p["field"]] != v:
             out["__never__"] = True
         out.setdefault(p["field"], v)
@@ -440,11 +443,11 @@ def status_only(root):
         status_text = next((p["value"] for p in values if p["field"] == "status"), None)
         if any(p["field"] != "status" for p in values):
             out.append((r["seq"], "field_not_editable", None))
-        elif supplied(note_text) and not INT_TEXT.match(note_text.strip(" ")):
+        elif not INT_TEXT.match((note_text or "").strip(" ")):
             out.append((r["seq"], "bad_value", None))
         elif status_text is not None and parse_bool(status_text) is None:
             out.append((r["seq"], "bad_value", None))
-        elif not supplied(note_text) or status_text is None:
+        elif status_text is None:
             out.append((r["seq"], "missing_required", None))
         else:
             s, note = parse_bool(status_text), int(note_text.strip(" "))
@@ -485,12 +488,15 @@ def delete_notes(root, purge=False):
     return out
 
 
-def flag_edits(root):
+def flag_edits(root, batch="change_requests"):
+    """The note table after all edits, and (seq, outcome, matched, changed) per request."""
     st = Notes(root)
-    for r in requests(root, "update", "invoice_details_view"):
+    outcomes = []
+    for r in requests(root, "update", "invoice_details_view", batch):
+        outcomes.append((r["seq"], "rejected", 0, 0))
         try:
             conds = parse_note(r["conditions"])
-            sets = parse_note(r["assignments"])
+            sets = parse_note(r["assignments"], keep_unreadable=True)
         except ValueError:
             continue
         sets.pop("__never__", None)
@@ -509,6 +515,7 @@ def flag_edits(root):
             edits.setdefault(v["invoice_id"], {}).update({f: sets[f] for f, d in differs.items() if d})
         if refused:
             continue
+        before = {i["invoice_id"]: (i["type_invoice"], i["status"]) for i in st.t["invoice"]}
         for i in st.t["invoice"]:
             e = edits.get(i["invoice_id"])
             if e:
@@ -516,7 +523,27 @@ def flag_edits(root):
                     i["type_invoice"] = e["type_invoice_text"].strip(" ").lower() in LOOSE_TYPE
                 if "status_text" in e:
                     i["status"] = e["status_text"].strip(" ").lower() in LOOSE_STATUS
-    return [tuple(i[c] for c in ["invoice_id", "counteragentid", "date_time", "type_invoice", "status"]) for i in st.t["invoice"]]
+        changed = sum(before[i["invoice_id"]] != (i["type_invoice"], i["status"]) for i in st.t["invoice"])
+        outcomes[-1] = (r["seq"], "applied", len({v["invoice_id"] for v in hits}), changed)
+    return outcomes, [tuple(i[c] for c in ["invoice_id", "counteragentid", "date_time", "type_invoice", "status"]) for i in st.t["invoice"]]
+
+
+def judged_edits(root):
+    view = Notes(root).view()
+    out = []
+    for r in requests(root, "update", "invoice_details_view"):
+        try:
+            conds = parse_note(r["conditions"])
+            sets = parse_note(r["assignments"], keep_unreadable=True)
+        except ValueError:
+            conds = {}
+        hits = [v for v in view if matches(v, conds)] if conds else []
+        typed = sets.get("status_text")
+        read = typed is not None and typed.strip(" ").lower() in LOOSE_STATUS
+        moves = all(typed is not None and v["status_bool"] is not None and v["status_bool"] != read for v in hits)
+        ok = bool(conds) and (r["login"] == "manager" or (r["login"] == "clerk" and moves))
+        out.append((r["seq"], ok, len({v["invoice_id"] for v in hits}) if ok else 0))
+    return out
 
 
 # Typed dates and what they mean; filled by the tests, which check the reading of dates by itself.

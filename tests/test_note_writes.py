@@ -41,7 +41,20 @@ def test_delete_invoices_purge_parts(spark, data_dir, folder):
 def test_update_invoice_flags(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     got = spark_rows(notes.update_invoice_flags(spark, root))
-    assert multiset(got) == multiset(brute.flag_edits(root))
+    assert multiset(got) == multiset(brute.flag_edits(root)[1])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_label_only_flag_edits(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = spark_rows(notes.label_only_flag_edits(spark, root))
+    assert multiset(got) == multiset(brute.flag_edits(root, "label_requests")[0])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reject_invoice_edits(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert multiset(spark_rows(notes.reject_invoice_edits(spark, root))) == multiset(brute.judged_edits(root))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
