@@ -90,7 +90,7 @@ class Attention:
         logits += self.pairs.take(last.ravel(), 0)
         return weights, gathered, logits.reshape(*last.shape, -1)
 
-    def score_blocks(self, seen: np.ndarray, wanted: np.ndarray, step: int = 64) -> np.ndarray:
+    def score_blocks(self, seen: np.ndarray, wanted: np.ndarray, step: int = 256) -> np.ndarray:
         """Natural log-probability of each block's classes."""
         total = np.zeros(len(seen))
         for at in range(0, len(seen), step):

@@ -119,8 +119,7 @@ def count_pairs(learning: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         for batch in batches:
             for ids in _ids(batch):
                 found = vocabulary.class_of[ids].astype(np.int64)
-                pairs = np.concatenate([[classes], found[:-1]]) * classes + found
-                np.add.at(total, pairs, 1)
+                total += np.bincount(np.append(classes, found[:-1]) * classes + found, minlength=len(total))
         place = np.flatnonzero(total)
         yield pd.DataFrame({"place": place, "value": total[place]})
 
