@@ -49,6 +49,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest frequency that at most `most` words exceed.
+
+    Words are told apart by an eighth of a doubling of n. Only the number of words of each such
+    class reaches the driver; sorting would send it `most` words from every partition.
+    """
+    level = F.floor(F.log2("n") * 8)
+    lowest, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return counts.where(level >= F.lit(lowest))
+
+
 @dataclass
 class WordModel:
     """Smoothed word frequencies: log10((n + 0.1) / (total + 0.1 * (distinct + 1)))."""
@@ -63,7 +79,7 @@ class WordModel:
         counts = materialize(count_words(texts))
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         model = cls(counts, total, distinct, {})
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+        top = frequent_words(counts, FREQUENT_WORDS).toPandas()
         model.frequent = {bytes(w): math.log10(n + 0.1) - model.scale for w, n in zip(top["word"], top["n"])}
         return model
 

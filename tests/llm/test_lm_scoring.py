@@ -54,3 +54,9 @@ def test_training_beats_counted_pairs():
     for _ in range(4):
         model.train(seen, wanted)
     assert model.score_blocks(seen, wanted).sum() > 0.9 * before
+
+
+@pytest.mark.parametrize("most, words", [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_frequent_words_stay_within_their_number(spark, most, words):
+    counts = spark.createDataFrame([("a", 90), ("b", 7), ("c", 7), ("d", 1)], "word string, n long")
+    assert {r["word"] for r in lm_scoring.frequent_words(counts, most).collect()} == set(words)
