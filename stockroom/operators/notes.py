@@ -17,6 +17,7 @@ Sequential rules become set rules where the semantics allow:
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
 import json
 from collections.abc import Mapping
@@ -686,3 +687,63 @@ def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Data
         F.col("_w.ts").cast("timestamp_ntz").alias("when_granted"),
     )
     return {"invoice": header, "invoice_detail": new_lines, "invoice_employee": kept.unionByName(replaced)}
+
+
+def full_edits_by_id(db: Db, edits: DataFrame, start_log_id: int, now: dt.datetime) -> dict:
+    """Oldest full note edit: a flat row of ids and values replaces a note's header, lines and assignments.
+
+    Edits take effect by rising edit_id. A note keeps being seen through the oldest view once it is, so
+    only the last accepted edit of each note leaves a trace, in the tables and in the audit. An edit is
+    refused as missing_required (a null value), unknown_reference (no such partner, part or employee) or
+    unmatched (the view doesn't show the note). Returns the tables, the edits in force (`applied`),
+    `rejects` and `audit`: the first line and assignment of a note are updated, its others deleted.
+    """
+    values = ["counteragentid", "date_time", "type_invoice", "status", "detailid", "quantity", "responsible", "granted_access", "when_granted"]
+    known = {
+        "counteragentid": db["counteragent"].select("counteragent_id"),
+        "detailid": db["details"].select("detail_id"),
+        "responsible": db["employee"].select("employee_id"),
+        "granted_access": db["employee"].select("employee_id"),
+    }
+    lines, assigns = db["invoice_detail"], db["invoice_employee"]
+    judged = edits.select("edit_id", "invoice_id", *values)
+    for column, ids in known.items():
+        ids = ids.distinct().toDF("_id").withColumn(f"_knows_{column}", F.lit(True))
+        judged = judged.join(ids, judged[column] == ids["_id"], "left").drop("_id")
+    shown = (
+        db["invoice"].select("invoice_id")
+        .join(lines.join(db["details"], lines["detailid"] == db["details"]["detail_id"], "left_semi").select(F.col("invoiceid").alias("invoice_id")), "invoice_id", "left_semi")
+        .join(assigns.join(db["employee"], assigns["responsible"] == db["employee"]["employee_id"], "left_semi").select(F.col("invoiceid").alias("invoice_id")), "invoice_id", "left_semi")
+        .withColumn("_shown", F.lit(True))
+    )
+    missing = functools.reduce(Column.__or__, [F.col(c).isNull() for c in values])
+    unknown = functools.reduce(Column.__or__, [F.col(f"_knows_{c}").isNull() for c in known])
+    reason = (
+        F.when(missing, F.lit("missing_required")).when(unknown, F.lit("unknown_reference")).when(F.col("_shown").isNull(), F.lit("unmatched"))
+    )
+    judged = materialize(judged.join(shown, "invoice_id", "left").select("edit_id", "invoice_id", *values, reason.alias("reason")))
+    last = judged.filter(F.col("reason").isNull()).groupBy("invoice_id").agg(F.max_by(F.struct("edit_id", *values), "edit_id").alias("e"))
+    applied = materialize(last.select("invoice_id", "e.*"))
+
+    tables, staged = {}, []
+    for place, table in enumerate(("invoice", "invoice_detail", "invoice_employee")):
+        note, *rest = S.TABLES[table].columns
+        edited = applied.select(F.col("invoice_id").alias("_note"), "edit_id", F.struct(F.col("invoice_id").alias(note), *rest).alias("new"))
+        stored = db[table].select(note, *rest)
+        touched = with_copies(stored.join(edited, stored[note] == edited["_note"], "left_semi"), stored.columns)
+        touched = touched.select(F.col(note).alias("_note"), F.struct(*stored.columns).alias("old"), "_copy")
+        row = F.struct("old", "_copy")
+        first = touched.groupBy("_note").agg(F.min(row).alias("_first"))
+        changes = materialize(touched.join(first, "_note").join(edited, "_note").withColumn("_kept", row.eqNullSafe(F.col("_first"))))
+        order = [F.col("edit_id"), F.lit(place), ~F.col("_kept"), F.to_json("old"), F.col("_copy")]
+        time = F.lit(now)
+        staged.append(stage_audit(changes.filter("_kept"), table, "UPDATE", order, F.col("old"), F.col("new"), time))
+        staged.append(stage_audit(changes.filter("not _kept"), table, "DELETE", order, F.col("old"), None, time))
+        untouched = stored.join(edited, stored[note] == edited["_note"], "left_anti")
+        tables[table] = untouched.unionByName(edited.select("new.*"))
+    return {
+        "tables": tables,
+        "applied": applied,
+        "rejects": judged.filter(F.col("reason").isNotNull()).select("edit_id", "invoice_id", "reason"),
+        "audit": number_audit(union_all(staged), start_log_id),
+    }

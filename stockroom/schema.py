@@ -190,6 +190,21 @@ BUSINESS_TABLES: dict[str, Table] = {
 }
 TABLES: dict[str, Table] = {**BUSINESS_TABLES, LOG_TABLE.name: LOG_TABLE}
 
+# Flat rows of ids and values that each rewrite one note.
+NOTE_EDITS_SCHEMA = _struct(
+    ("edit_id", LONG),
+    ("invoice_id", LONG),
+    ("counteragentid", LONG),
+    ("date_time", TS),
+    ("type_invoice", BOOL),
+    ("status", BOOL),
+    ("detailid", LONG),
+    ("quantity", INT),
+    ("responsible", LONG),
+    ("granted_access", LONG),
+    ("when_granted", TS),
+)
+
 # The location hierarchy from the top down: table, id column, parent-id column, number column.
 LOCATION_LEVELS = (
     ("warehouse", "warehouse_id", None, "warehouse_number"),

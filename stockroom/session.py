@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,8 +43,8 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a local run or a test), a fresh private folder is made and set,
-    so that checkpoint() still cuts lineage.
+    When a session within one process (a local run or a test) has none, a fresh private folder is
+    made and set. On a cluster each executor would write to its own disk there, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stockroom-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

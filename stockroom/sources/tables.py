@@ -37,6 +37,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema, never an inferred one."""
     if name.endswith("_requests"):
         schema = S.CHANGE_REQUESTS_SCHEMA
+    elif name == "note_edits":
+        schema = S.NOTE_EDITS_SCHEMA
     else:
         schema = S.TABLES[name].schema
     return spark.read.schema(schema).parquet(table_path(spark, root, name))

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "warehouse", "room", "rack", "shelf", "details", "counteragent", "employee", "invoice",
     "invoice_detail", "invoice_employee", "log_table", "change_requests", "label_requests",
+    "note_edits",
 ]
 
 
