@@ -625,68 +625,105 @@ def split_flat_rows(flat: DataFrame, start_id: int) -> dict[str, DataFrame]:
     return {"invoice": header, "invoice_detail": lines, "invoice_employee": assigns, "flat": rows.drop("line", "grant")}
 
 
-def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
-    """Older note edit through the view, by names: rewrite the header fields a request supplies,
-    the quantity of the line of the named part, and replace the note's assignments by the named
-    employee (granted by that employee at the request's time).
-
-    Requests name their note by the invoice_id condition, which no request changes, so each field
-    of a note, each (note, part) quantity and each note's assignment takes the last request's value.
+def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict:
+    """Older note edit through the view, by names: rewrite the header fields a request supplies, the
+    quantity of the named part's line (of each matched line's part type, if it names none), and put the
+    named employee, granted by themselves at the request's time, in place of the note's assignments.
+
+    A request edits the notes whose view rows meet its conditions; these compare with the view as it was
+    before the batch. Later requests overwrite earlier ones field by field, and the audit has the change
+    from before the batch to after it. A request is refused as missing_required, bad_value,
+    unknown_reference (a name nobody has) or unmatched. Returns `tables`, `rejects` and `audit`.
     """
-    a = "assignments"
-    note = parse_long(first_value("conditions", "invoice_id"))
-    part_type = F.coalesce(first_value(a, "type_detail"), first_value("conditions", "type_detail"))
-    req = requests.select(
-        "seq",
-        "ts",
-        note.alias("note"),
-        F.when(is_supplied(first_value(a, "counteragent_name")), partner_name(first_value(a, "counteragent_name"))).alias("_name"),
-        parse_datetime(F.when(is_supplied(first_value(a, "date_time")), first_value(a, "date_time"))).alias("date_time"),
-        F.when(is_supplied(first_value(a, "type_invoice_text")), flags.text_to_boolean(first_value(a, "type_invoice_text"), "type")).alias("type_invoice"),
-        F.when(is_supplied(first_value(a, "status_text")), flags.text_to_boolean(first_value(a, "status_text"), "status")).alias("status"),
-        part_type.alias("_type"),
-        parse_int(first_value(a, "quantity")).alias("quantity"),
-        *[first_value(a, f).alias(f"_{c}") for c, f in EMPLOYEE_NAME_FIELDS.items()],
-    ).filter(F.col("note").isNotNull())
-    partners = lowest_id_by(db["counteragent"], ["counteragent_name"], "counteragent_id").withColumnRenamed("counteragent_name", "_pn")
-    parts = lowest_id_by(db["details"], ["type_detail"], "detail_id").withColumnRenamed("type_detail", "_pt")
-    staff = lowest_id_by(db["employee"], list(EMPLOYEE_NAME_FIELDS), "employee_id").withColumnsRenamed({c: f"_e_{c}" for c in EMPLOYEE_NAME_FIELDS})
-    cond = None
-    for c in EMPLOYEE_NAME_FIELDS:
-        part = req[f"_{c}"] == staff[f"_e_{c}"]
-        cond = part if cond is None else cond & part
-    resolved = materialize(
-        req.join(partners, req["_name"] == partners["_pn"], "left")
-        .join(parts, req["_type"] == parts["_pt"], "left")
-        .join(staff, cond, "left")
-    )
+    parsed = parse_requests(requests, NOTE_KINDS)
+    given = lambda field: F.col("sets")[field]
+    named = parsed.select(
+        "seq", "ts", "conds", "never", "reason",
+        given("counteragent_name").alias("_partner"),
+        given("type_detail").alias("_type"),
+        parse_datetime(given("date_time")).alias("date_time"),
+        flags.text_to_boolean(given("type_invoice_text"), "type").alias("type_invoice"),
+        flags.text_to_boolean(given("status_text"), "status").alias("status"),
+        given("quantity").cast("int").alias("new_quantity"),
+        *[given(f).alias(f"_{c}") for c, f in EMPLOYEE_NAME_FIELDS.items()],
+    )
+    partners = lowest_id_by(db["counteragent"], ["counteragent_name"], "counteragent_id").withColumnRenamed("counteragent_name", "_partner")
+    parts = lowest_id_by(db["details"], ["type_detail"], "detail_id").withColumnRenamed("type_detail", "_type")
+    names = [f"_{c}" for c in EMPLOYEE_NAME_FIELDS]
+    staff = lowest_id_by(db["employee"], list(EMPLOYEE_NAME_FIELDS), "employee_id").withColumnsRenamed({c: f"_{c}" for c in EMPLOYEE_NAME_FIELDS})
+    found = named.join(partners, "_partner", "left").join(parts, "_type", "left").join(staff, names, "left")
+    unknown = (
+        (F.col("_partner").isNotNull() & F.col("counteragent_id").isNull())
+        | (F.col("_type").isNotNull() & F.col("detail_id").isNull())
+        | (F.coalesce(*names).isNotNull() & F.col("employee_id").isNull())
+    )
+    found = materialize(found.withColumn("reason", F.coalesce("reason", F.when(unknown, F.lit("unknown_reference")))))
+    view = invoice_details_view(db).select(*NOTE_KINDS)
+    open_requests = found.filter(F.col("reason").isNull() & ~F.col("never"))
+    hits = materialize(match_rows(view, open_requests, "conds", NOTE_KINDS, ["seq"]).select("seq", "invoice_id", "type_detail").distinct())
+    edits = materialize(hits.select("seq", "invoice_id").distinct().join(open_requests.drop("conds"), "seq"))
+
     fields = {"counteragentid": "counteragent_id", "date_time": "date_time", "type_invoice": "type_invoice", "status": "status"}
-    last = resolved.groupBy("note").agg(
-        *[F.max_by(F.col(src), F.when(F.col(src).isNotNull(), F.col("seq"))).alias(f"_n_{dst}") for dst, src in fields.items()]
-    )
-    inv = db["invoice"]
-    header = inv.join(last, inv["invoice_id"] == last["note"], "left").select(
-        "invoice_id", *[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) for c in fields]
-    )
-    qty = resolved.filter(F.col("detail_id").isNotNull() & F.col("quantity").isNotNull()).groupBy("note", "detail_id").agg(
-        F.max_by("quantity", "seq").alias("_q")
-    )
-    lines = db["invoice_detail"]
-    new_lines = lines.join(qty, (lines["invoiceid"] == qty["note"]) & (lines["detailid"] == qty["detail_id"]), "left").select(
-        "invoiceid", "detailid", F.coalesce(F.col("_q"), F.col("quantity")).alias("quantity")
-    )
-    who = resolved.filter(F.col("employee_id").isNotNull()).groupBy("note").agg(
-        F.max_by(F.struct("employee_id", "ts"), "seq").alias("_w")
-    )
-    assigns = db["invoice_employee"]
-    kept = assigns.join(who, assigns["invoiceid"] == who["note"], "left_anti")
-    replaced = who.join(db["invoice"].select(F.col("invoice_id").alias("_i")), F.col("note") == F.col("_i"), "inner").select(
-        F.col("note").alias("invoiceid"),
-        F.col("_w.employee_id").alias("responsible"),
-        F.col("_w.employee_id").alias("granted_access"),
-        F.col("_w.ts").cast("timestamp_ntz").alias("when_granted"),
-    )
-    return {"invoice": header, "invoice_detail": new_lines, "invoice_employee": kept.unionByName(replaced)}
+    given_any = F.coalesce(*[F.col(c).cast("string") for c in fields.values()]).isNotNull()
+    last = edits.filter(given_any).groupBy("invoice_id").agg(
+        F.max("seq").alias("_by"), F.max_by("ts", "seq").alias("_time"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_n_{to}") for to, c in fields.items()],
+    )
+    new = F.struct("invoice_id", *[F.coalesce(f"_n_{c}", c).alias(c) for c in fields])
+    headers = db["invoice"].join(last, "invoice_id").select(F.col("invoice_id").alias("_note"), "_by", "_time", new.alias("new"))
+    who = edits.filter(F.col("employee_id").isNotNull()).groupBy("invoice_id").agg(F.max_by(F.struct("seq", "ts", "employee_id"), "seq").alias("w"))
+    grant = F.struct(
+        F.col("invoice_id").alias("invoiceid"), F.col("w.employee_id").alias("responsible"),
+        F.col("w.employee_id").alias("granted_access"), F.col("w.ts").cast("timestamp_ntz").alias("when_granted"),
+    )
+    assigned = who.select(F.col("invoice_id").alias("_note"), F.col("w.seq").alias("_by"), F.col("w.ts").alias("_time"), grant.alias("new"))
+
+    # a request that names a part edits that part's line, else the lines of the part types it matched
+    own_type = parts.toDF(*["type_detail" if c == "_type" else "_own_part" for c in parts.columns])
+    amounts = (
+        hits.join(open_requests.filter(F.col("new_quantity").isNotNull()).select("seq", "ts", "detail_id", "new_quantity"), "seq")
+        .join(own_type, "type_detail", "left")
+        .groupBy(F.col("invoice_id").alias("invoiceid"), F.coalesce("detail_id", "_own_part").alias("detailid"))
+        .agg(F.max_by(F.struct("seq", "ts", "new_quantity"), "seq").alias("q"))
+    )
+    lines = db["invoice_detail"].select("invoiceid", "detailid", "quantity")
+    line = lambda quantity: F.struct("invoiceid", "detailid", F.col(quantity).alias("quantity"))
+    touched = with_copies(lines.join(amounts, ["invoiceid", "detailid"], "left_semi"), lines.columns).join(amounts, ["invoiceid", "detailid"])
+    touched = materialize(touched.select(line("quantity").alias("old"), line("q.new_quantity").alias("new"), "q.seq", "q.ts", "_copy"))
+    order = [F.col("seq"), F.lit(1), F.col("old.invoiceid"), F.lit(False), F.to_json("old"), F.col("_copy")]
+    staged = [stage_audit(touched, "invoice_detail", "UPDATE", order, F.col("old"), F.col("new"), F.col("ts"))]
+    tables = {"invoice_detail": lines.join(amounts, ["invoiceid", "detailid"], "left_anti").unionByName(touched.select("new.*"))}
+    for place, table, edited in ((0, "invoice", headers), (2, "invoice_employee", assigned)):
+        tables[table], audit = _rewrite_rows(db[table], table, edited, place)
+        staged += audit
+    reached = hits.select("seq", F.lit(True).alias("_reached")).distinct()
+    reason = F.coalesce("reason", F.when(F.col("_reached").isNull(), F.lit("unmatched")))
+    return {
+        "tables": tables,
+        "rejects": found.join(reached, "seq", "left").select("seq", reason.alias("reason")).filter(F.col("reason").isNotNull()),
+        "audit": number_audit(union_all(staged), start_log_id),
+    }
+
+
+def _rewrite_rows(stored: DataFrame, table: str, edited: DataFrame, place: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Put one row in place of all rows a note has in `table`; the table afterwards and audit rows to number.
+
+    `edited` has a row per note: _note, _by (the edit's number), _time and new (the row). The first of
+    the note's rows is logged as updated, the others as deleted; `place` orders the tables of one edit.
+    """
+    note, *rest = S.TABLES[table].columns
+    stored = stored.select(note, *rest)
+    touched = with_copies(stored.join(edited, stored[note] == edited["_note"], "left_semi"), stored.columns)
+    touched = touched.select(F.col(note).alias("_note"), F.struct(*stored.columns).alias("old"), "_copy")
+    row = F.struct("old", "_copy")
+    first = touched.groupBy("_note").agg(F.min(row).alias("_first"))
+    changes = materialize(touched.join(first, "_note").join(edited, "_note").withColumn("_kept", row.eqNullSafe(F.col("_first"))))
+    order = [F.col("_by"), F.lit(place), F.col("_note"), ~F.col("_kept"), F.to_json("old"), F.col("_copy")]
+    audit = [
+        stage_audit(changes.filter("_kept"), table, "UPDATE", order, F.col("old"), F.col("new"), F.col("_time")),
+        stage_audit(changes.filter("not _kept"), table, "DELETE", order, F.col("old"), None, F.col("_time")),
+    ]
+    return stored.join(edited, stored[note] == edited["_note"], "left_anti").unionByName(edited.select("new.*")), audit
 
 
 def full_edits_by_id(db: Db, edits: DataFrame, start_log_id: int, now: dt.datetime) -> dict:
@@ -728,19 +765,10 @@ def full_edits_by_id(db: Db, edits: DataFrame, start_log_id: int, now: dt.dateti
     tables, staged = {}, []
     for place, table in enumerate(("invoice", "invoice_detail", "invoice_employee")):
         note, *rest = S.TABLES[table].columns
-        edited = applied.select(F.col("invoice_id").alias("_note"), "edit_id", F.struct(F.col("invoice_id").alias(note), *rest).alias("new"))
-        stored = db[table].select(note, *rest)
-        touched = with_copies(stored.join(edited, stored[note] == edited["_note"], "left_semi"), stored.columns)
-        touched = touched.select(F.col(note).alias("_note"), F.struct(*stored.columns).alias("old"), "_copy")
-        row = F.struct("old", "_copy")
-        first = touched.groupBy("_note").agg(F.min(row).alias("_first"))
-        changes = materialize(touched.join(first, "_note").join(edited, "_note").withColumn("_kept", row.eqNullSafe(F.col("_first"))))
-        order = [F.col("edit_id"), F.lit(place), ~F.col("_kept"), F.to_json("old"), F.col("_copy")]
-        time = F.lit(now)
-        staged.append(stage_audit(changes.filter("_kept"), table, "UPDATE", order, F.col("old"), F.col("new"), time))
-        staged.append(stage_audit(changes.filter("not _kept"), table, "DELETE", order, F.col("old"), None, time))
-        untouched = stored.join(edited, stored[note] == edited["_note"], "left_anti")
-        tables[table] = untouched.unionByName(edited.select("new.*"))
+        new = F.struct(F.col("invoice_id").alias(note), *rest)
+        edited = applied.select(F.col("invoice_id").alias("_note"), F.col("edit_id").alias("_by"), F.lit(now).alias("_time"), new.alias("new"))
+        tables[table], audit = _rewrite_rows(db[table], table, edited, place)
+        staged += audit
     return {
         "tables": tables,
         "applied": applied,
