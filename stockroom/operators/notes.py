@@ -195,7 +195,7 @@ def delete_notes(db: Db, requests: DataFrame, start_log_id: int, purge_parts: bo
         *[F.when(rejected, zero).otherwise(F.coalesce(F.col(source[n]), zero)).cast("bigint").alias(n) for n in names],
     )
     audit = number_audit(union_all(staged), start_log_id)
-    return {"tables": tables, "audit": audit, "outcomes": outcomes}
+    return {"tables": tables, "audit": audit, "rejects": joined.filter(rejected).select("seq", "reason"), "outcomes": outcomes}
 
 
 # ---------------------------------------------------------------------------------------------
