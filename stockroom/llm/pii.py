@@ -3,7 +3,8 @@
 Strict formats give certain spans. Wide generators also propose every run that might be such data,
 and for each kind its format allows, so candidates overlap. Boosted trees learn from the strict spans what
 format and context each kind has; candidates above a threshold set for precision are added. That
-finds, say, phone numbers broken up by stray symbols. Everything is column arithmetic in Spark.
+finds, say, phone numbers broken up by stray symbols, and numbers that stand next to others.
+Everything is column arithmetic in Spark.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ KINDS = list(FORMATS)
 # Wide generators: anything with an @, and digits with up to six other signs, but no letter, between them.
 AROUND_AT = r"(?:(?<![^\s@])|\G)[^\s@]++\x20?@\x20?[^\s@]++"
 DIGITS = r"\+?\(?[0-9](?:[^0-9\p{L}\n]{0,6}+[0-9])++"
+# One group of digits in such a run, with the signs up to the next group.
+GROUP = r"\+?\(?[0-9]++(?:(?!\+?\(?[0-9])[^0-9])*+"
+MOST_DIGITS = 19  # no kind has more
 
 OPEN, CLOSE = "\x01", "\x02"
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -91,8 +95,29 @@ def strict_spans(text: Column) -> Column:
     return _if_any(text, F.sort_array(F.concat(*found)), "start:int,kind:int,end:int")
 
 
-def candidates(text: Column) -> Column:
-    """Every run the wide generators propose, with its features, all small whole numbers."""
+def parts_of(run: Column) -> Column:
+    """The stretches of a run of digits, from any group to any later one, that are long enough for some kind."""
+
+    def cut(groups: Column, values: Column) -> Column:
+        def from_group(first: Column, i: Column) -> Column:
+            start, most = run["start"] + first["start"], F.least(F.size(values) - i, F.lit(MOST_DIGITS))
+            texts = F.transform(F.sequence(F.lit(1), most), lambda n: F.array_join(F.slice(values, i + 1, n), ""))
+            texts = F.transform(texts, lambda value: F.regexp_replace(value, "[^0-9]+$", ""))
+            return F.transform(
+                F.filter(texts, lambda value: F.length(digits_of(value)).between(10, MOST_DIGITS) | value.rlike(r"^[^.]*+(?:\.[^.]*+){3}$")),
+                lambda value: F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")),
+            )
+
+        return F.flatten(F.transform(groups, from_group))
+
+    return let(find(run["value"], GROUP), lambda groups: let(groups["value"], lambda values: cut(groups, values)))
+
+
+def candidates(text: Column, parts: bool = False) -> Column:
+    """Every run the wide generators propose, with its features, all small whole numbers.
+
+    With `parts`, the stretches of each run of digits take its place: a run may hold several numbers.
+    """
 
     def described(span: Column) -> Column:
         value, digits = span["value"], digits_of(span["value"])
@@ -110,7 +135,8 @@ def candidates(text: Column) -> Column:
         }
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), *[f.alias(n) for n, f in features.items()])
 
-    runs = F.concat(find(text, AROUND_AT), F.filter(find(text, DIGITS), lambda s: F.length(s["value"]) >= 7))
+    numbers = F.filter(find(text, DIGITS), lambda s: F.length(s["value"]) >= 7)
+    runs = F.concat(find(text, AROUND_AT), F.flatten(F.transform(numbers, parts_of)) if parts else numbers)
     return _if_any(text, F.transform(runs, described), ",".join(f"{f}:int" for f in ["start", "end", *FEATURES]))
 
 
@@ -134,6 +160,17 @@ def _meets(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _outermost(spans: Column) -> Column:
+    """Spans (start, kind, end) without those that lie within another."""
+
+    def step(kept: Column, span: Column) -> Column:
+        inside = span["end"] <= F.coalesce(F.try_element_at(kept, F.lit(-1))["end"], F.lit(-1))
+        return F.when(inside, kept).otherwise(F.array_append(kept, span))
+
+    by_place = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
+    return F.aggregate(by_place, F.array().cast("array<struct<start:int,kind:int,end:int>>"), step)
+
+
 def learn_formats(docs: DataFrame, precision: float = 0.99) -> dict[str, BoostedTrees]:
     """Trees per kind, fitted to the candidates of all documents.
 
@@ -158,7 +195,7 @@ def find_personal_data(docs: DataFrame, models: dict[str, BoostedTrees] | None =
     """docs with `strict` and `spans`: arrays of (start, kind, end), kind being a place in KINDS.
 
     spans holds the strict ones and the accepted candidates that touch none of them, by start and
-    kind; positions count code points, ends are exclusive. Null and empty texts have no spans. The
+    kind; of candidates within each other the longest stays, others may overlap; positions count code points, ends are exclusive. Null and empty texts have no spans. The
     two columns replace others of these names. Models are learnt from docs unless given.
     """
     models = models or learn_formats(docs)
@@ -171,9 +208,9 @@ def find_personal_data(docs: DataFrame, models: dict[str, BoostedTrees] | None =
         ranked = F.array_max(F.array(*[F.struct(s.alias("over"), F.lit(n).alias("kind")) for n, s in enumerate(scores)]))
         return F.struct(run["start"].alias("start"), ranked["kind"].alias("kind"), run["end"].alias("end"), ranked["over"].alias("over"))
 
-    free = F.filter(candidates(F.col("clean")), lambda run: ~F.exists("strict", lambda s: _meets(s, run)))
+    free = F.filter(candidates(F.col("clean"), parts=True), lambda run: ~F.exists("strict", lambda s: _meets(s, run)))
     more = F.transform(F.filter(F.transform(free, judged), lambda s: s["over"] >= 0), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return found.withColumn("spans", F.sort_array(F.concat("strict", more))).select("doc.*", "strict", "spans")
+    return found.withColumn("spans", F.sort_array(F.concat("strict", _outermost(more)))).select("doc.*", "strict", "spans")
 
 
 def redact(docs: DataFrame) -> DataFrame:

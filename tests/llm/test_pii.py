@@ -57,6 +57,18 @@ def test_trees_add_broken_numbers_and_leave_plain_ones(spark):
     assert found == {0: ["+1### (527)*** 555-9774"], 1: []}
 
 
+def test_numbers_next_to_others_are_found_and_redacted(spark):
+    rows = [f"call +1 ({200 + i}) 555-{1000 + i} or pay by 4111 1111 1111 1111, from 10.0.0.{i}" for i in range(60)]
+    rows += [f"in {1900 + i} we sold {i}000 parts, {i},{i}00,100 in all, order 88{i:06d}" for i in range(60)]
+    odd = [
+        "cards 4111 1111 1111 1111 5500 0000 0000 0004 end", "number 20231 4111 1111 1111 1111 end",
+        "+1 (527) 555-9774 10.1.2.3 end", "10.1.2.3 +1 (527) 555-9774 end",
+    ]
+    docs = spark.createDataFrame(list(enumerate(odd + rows)), "doc_id long, text string")
+    clean = [r["text"] for r in pii.redact(docs).where("doc_id < 4").orderBy("doc_id").collect()]
+    assert clean == ["cards [card] [card] end", "number 20231 [card] end", "[phone] [ip] end", "[ip] [phone] end"]
+
+
 def test_redaction(spark):
     text = "é a@b.com, 10.0.0.1 and 4111 1111 1111 1111."
     docs = spark.createDataFrame([(text, 1), (None, 2), ("", 3)], "text string, doc_id long")
