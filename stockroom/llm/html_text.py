@@ -34,11 +34,13 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""
 # Elements that hold blocks, and elements that are a block of text; all others run within a text.
 HOLDERS = set("html body main article section div header footer nav aside form menu dialog table ul ol dl figure fieldset details".split())
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li td th tr dt dd pre blockquote figcaption caption hr address summary legend".split())
-# Elements and words in class, id or role that mark what is not the article.
+# Elements and names in class, id or role that mark what is not the article. All words of a name must
+# be such words: a body "with-sidebar" or a section "related-work" holds text of the article.
 ASIDE = set("nav header footer aside form menu dialog fieldset".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|header|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|login|search)(?=$|[\s_-])",
+FRAMES = set("html body main article".split())
+ASIDE_NAME = re.compile(
+    r"(?:(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
+    r"|header|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|login|search)(?:[_-]+|$))+",
     re.I,
 )
 
@@ -82,7 +84,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 def is_aside(element: str) -> bool:
     """Whether an element's name or marks say that it doesn't hold the article."""
     tag, _, marks = element.partition(" ")
-    return tag in ASIDE or bool(ASIDE_WORDS.search(marks))
+    return tag in ASIDE or tag not in FRAMES and any(map(ASIDE_NAME.fullmatch, marks.split()))
 
 
 def slots(page: str | None) -> dict[str, tuple[int, int, int]]:
@@ -98,18 +100,20 @@ def hash_text(text: str) -> int:
 
 
 def main_text(page: str | None, repeated: set[str]) -> str:
-    """The article's blocks joined by blank lines: those in the fullest article or main element, or
-    else in the whole page, without asides and without the site's repeated slots."""
-    roots, rest, doubtful = defaultdict(list), [], []
+    """The article's blocks joined by blank lines: those in all article and main elements, or else in
+    the whole page, without asides and without the site's repeated slots."""
+    inside, rest, doubtful = [], [], []
     for around, text in blocks(page):
-        if any(map(is_aside, around)):
+        tags = [e.partition(" ")[0] for e in around]
+        root = next((n for n, tag in enumerate(tags) if tag in ("article", "main")), None)
+        # some sites put the whole page into one form
+        if any(is_aside(e) for n, e in enumerate(around) if root is None or n > root or tags[n] != "form"):
             continue
-        root = next((n for n, e in enumerate(around) if e.partition(" ")[0] in ("article", "main")), None)
         if root is not None:
-            roots[around[: root + 1]].append(text)
+            inside.append(text)
         (doubtful if ">".join(around) in repeated else rest).append(text)
     # a site whose pages are all alike repeats its articles too
-    return "\n\n".join(max(roots.values(), key=lambda t: sum(map(len, t)), default=rest or doubtful))
+    return "\n\n".join(inside or rest or doubtful)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:

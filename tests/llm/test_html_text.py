@@ -1,5 +1,7 @@
 """Articles out of pages built for the test, with what surrounds them."""
 
+import pytest
+
 from stockroom.llm import html_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -25,3 +27,15 @@ def test_repeated_slots_are_left_out_without_an_article_element(spark):
     page = "<body><div class='x1'>The same words</div><div class='x2'>Own words {n}</div>"
     pages = spark.createDataFrame([(n, "http://a.org/", page.format(n=n)) for n in range(4)], "page_id long, url string, html string")
     assert {r["text"] for r in html_text.extract_text(pages).collect()} == {f"Own words {n}" for n in range(4)}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single-post with-sidebar'><article><p>One<p>Two</article>",
+    "<body class='nav-open'><main class='search'><p>One<p>Two</main><div class='sidebar'>more</div>",
+    "<article><section id='related-work'><p>One</section><section id='search-methods'><p>Two</section></article>",
+    "<article class='part first'><p>One</article><div class='ad'>Buy</div><article class='part'><p>Two</article><p>more",
+    "<form id='page'><nav>Home</nav><article><p>One<p>Two<form>Mail?</form></article></form>",
+    "<article><p>One<div class='box cookie-banner'>Agree</div><p>Two<div id='comments'>reader</div></article>",
+])
+def test_only_asides_are_dropped_from_articles(page):
+    assert html_text.main_text(page, set()) == "One\n\nTwo"
