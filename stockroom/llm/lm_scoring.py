@@ -2,7 +2,7 @@
 
 Two scores per text: one from the frequencies of its words, one from an attention model over subword
 ids. All counts cover all training texts. The attention head is trained in every part of the corpus
-at once on a share of its blocks, and the parts' weights are averaged by Spark.
+at once on all texts, and Spark averages the parts' weights by the ids they were trained on.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,7 @@ from stockroom.session import materialize
 
 END = b""  # what ends a text counts as one more word, which no other can be
 FREQUENT_WORDS = 100_000  # so many counts are known to every task; rarer words are joined
-TRAINED_SHARE = 64  # the attention head learns from one text in so many, others in each round
-ROUNDS = 2
+ROUNDS = 2  # the attention head learns from every text in one of so many rounds
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -142,28 +142,31 @@ def count_pairs(learning: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return _sum_arrays(learning.select("ids").mapInPandas(counts, "place long, value double"), shape[0] * shape[1]).reshape(shape)
 
 
+def train_part(batches: Iterator[pd.DataFrame], model: Attention, vocabulary: Vocabulary, turn: int) -> Iterator[pd.DataFrame]:
+    """One part's weights after its texts of this round, times the number of ids in them, and that number."""
+    own, blocks = Attention(model.pairs, list(model.parts)), []
+    passed = trained = 0
+    for batch in batches:
+        ids = _ids(batch)
+        texts = ids[(turn - passed) % ROUNDS :: ROUNDS]
+        passed += len(ids)
+        trained += sum(map(len, texts))
+        blocks.append(to_blocks([vocabulary.class_of[i] for i in texts], vocabulary.classes)[:2])
+        if sum(len(s) for s, _ in blocks) >= 4096:
+            own.train(*map(np.concatenate, zip(*blocks)))
+            blocks = []
+    if blocks:
+        own.train(*map(np.concatenate, zip(*blocks)))
+    flat = np.concatenate([p.ravel() for p in own.parts]).astype(float)
+    yield pd.DataFrame({"place": np.arange(len(flat) + 1), "value": np.append(flat, 1.0) * trained})
+
+
 def train_attention(learning: DataFrame, vocabulary: Vocabulary) -> Attention:
     """Attention weights from all parts of the corpus, averaged after each round."""
     model = Attention.from_pairs(count_pairs(learning, vocabulary))
+    sizes = [p.size for p in model.parts]
     for turn in range(ROUNDS):
-
-        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, blocks = Attention(model.pairs, list(model.parts)), []
-            passed = 0
-            for batch in batches:
-                ids = _ids(batch)
-                first = (turn * TRAINED_SHARE // ROUNDS - passed) % TRAINED_SHARE
-                passed += len(ids)
-                blocks.append(to_blocks([vocabulary.class_of[i] for i in ids[first::TRAINED_SHARE]], vocabulary.classes)[:2])
-                if sum(len(s) for s, _ in blocks) >= 4096:
-                    own.train(*map(np.concatenate, zip(*blocks)))
-                    blocks = []
-            if blocks:
-                own.train(*map(np.concatenate, zip(*blocks)))
-            flat = np.concatenate([p.ravel() for p in own.parts]).astype(float)
-            yield pd.DataFrame({"place": np.arange(len(flat) + 1), "value": np.append(flat, 1.0)})
-
-        sizes = [p.size for p in model.parts]
+        fit = partial(train_part, model=model, vocabulary=vocabulary, turn=turn)
         total = _sum_arrays(learning.select("ids").mapInPandas(fit, "place long, value double"), sum(sizes) + 1)
         if total[-1]:
             flat = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +61,14 @@ def test_training_beats_counted_pairs():
 def test_frequent_words_stay_within_their_number(spark, most, words):
     counts = spark.createDataFrame([("a", 90), ("b", 7), ("c", 7), ("d", 1)], "word string, n long")
     assert {r["word"] for r in lm_scoring.frequent_words(counts, most).collect()} == set(words)
+
+
+def test_every_text_is_trained_on_once_and_weighs_by_its_length(monkeypatch):
+    learnt = []
+    monkeypatch.setattr(Attention, "train", lambda self, seen, wanted: learnt.extend(wanted[wanted >= 0]))
+    texts = [np.full(n + 1, n, dtype="<u2") for n in range(7)]
+    batches = [pd.DataFrame({"ids": [t.tobytes() for t in part]}) for part in (texts[:3], texts[3:])]
+    vocabulary = Vocabulary.from_counts(np.arange(8.0, 0, -1), classes=9)
+    model = Attention.from_pairs(np.ones((11, 9)))
+    weights = [next(lm_scoring.train_part(iter(batches), model, vocabulary, turn))["value"].iloc[-1] for turn in range(lm_scoring.ROUNDS)]
+    assert Counter(learnt) == {n: n + 1 for n in range(7)} and sum(weights) == 28
