@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import html_text, lm_scoring, mixing, packing, pii, quality_model, quality_rules, simhash, tokens, urls, vector_search
+from stockroom.llm import collocations, html_text, lm_scoring, mixing, packing, pii, quality_model, quality_rules, secrets, simhash, tokens, urls, vector_search
 from stockroom.llm.common import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -117,3 +117,22 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and a checksum of the certain spans, and all spans."""
+    found = secrets.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secrets.FORMATS],
+        F.sha2(written(certain), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
