@@ -15,11 +15,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,11 +91,11 @@ def count_phrases(texts: list[str], lang: str, reached: np.ndarray, scan: int, s
         code, at = short * np.int64(len(names)) + ids[at[on] + length], at[on]
 
 
-def scan_shard(texts: DataFrame, reached: np.ndarray, scan: int, shards: int, longest: int) -> DataFrame:
-    """Counts of one shard's phrases, a few rows for each phrase."""
-    table = texts.sparkSession.sparkContext.broadcast(reached)
+def scan_shard(texts: DataFrame, table: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
+    """Counts of one shard's phrases, a few rows for each phrase; table holds the packed reached phrases."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(decompress(table.value), np.uint8)
         waiting: dict[str, list[str]] = {}
         size: dict[str, int] = {}
         for rows in batches:
@@ -103,9 +105,9 @@ def scan_shard(texts: DataFrame, reached: np.ndarray, scan: int, shards: int, lo
                 if sum(size.values()) > CHUNK:
                     full = max(size, key=size.get)
                     size.pop(full)
-                    yield from count_phrases(waiting.pop(full), full, table.value, scan, shards, longest)
+                    yield from count_phrases(waiting.pop(full), full, reached, scan, shards, longest)
         for lang, left in waiting.items():
-            yield from count_phrases(left, lang, table.value, scan, shards, longest)
+            yield from count_phrases(left, lang, reached, scan, shards, longest)
 
     return texts.select("lang", "text").mapInArrow(count, COUNTED)
 
@@ -140,11 +142,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, shards: i
 
     reached, last, scan, totals = np.full(CELLS, NEVER, np.uint8), 0, 0, None
     while scan < last + shards:
-        seen = scan_shard(dealt.where(F.col("shard") == scan % shards), reached, scan, shards, longest)
+        table = spark.sparkContext.broadcast(compress(reached.tobytes(), 1))
+        seen = scan_shard(dealt.where(F.col("shard") == scan % shards), table, scan, shards, longest)
         seen = seen if totals is None else seen.unionByName(totals)
         # words all end their cycle with the first round, so rare ones can go then
         seen = seen.groupBy("lang", "length", "phrase").agg(F.first("cell").alias("cell"), F.sum("n").alias("n"))
         totals = materialize(seen if scan < shards - 1 else seen.where(f"length != 1 or n >= {least}"))
+        table.destroy()
         scan += 1
         new = newly_reached(totals, least, longest) & (reached == NEVER)
         if new.any():
