@@ -2,19 +2,21 @@
 
 Texts are dealt into shards that are scanned in a cycle. Single words are counted from the first scan
 on; a longer phrase joins in as soon as both phrases that it has but for its last or its first word have
-reached the least count, in whatever shard that happens, and is counted for one full cycle from there.
-So all lengths are counted in the same scans, every phrase meets every text once, and counts are exact.
+reached the least count, in whatever shard that happens, and is counted until it reaches the least count
+itself or has met every text once. So all lengths are counted in the same scans. A last full cycle then
+spells out the phrases found and gives their exact counts.
 
 What the scans need to know of the phrases found so far is a table of fixed size: for each hash value
-the scan after which a phrase with that hash reached the least count. Two phrases that share a hash
-value only cause a few more phrases to be counted.
+the scan after which a phrase with that hash reached the least count. While phrases are looked for, their
+hashes stand for them. Hashes that several phrases share can only let a few more into the last cycle.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from zlib import compress, decompress
 
 import numpy as np
@@ -36,7 +38,8 @@ PLAIN = bytes(
 CELLS = 1 << 24
 NEVER = 255  # in the table of reached phrases: none with this hash so far
 CHUNK = 8_000_000  # characters counted at once
-COUNTED = "lang string, length int, phrase string, cell int, n long"
+FOUND = "key long, joined int, n long"
+SPELLED = "lang string, length int, phrase string, n long"
 
 
 def word_ids(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
@@ -53,69 +56,84 @@ def word_ids(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
     return number[ids], names.cast(pa.large_string())
 
 
-def count_phrases(texts: list[str], lang: str, reached: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that take part in this scan; the row of length 0 counts all words."""
-    ids, names = word_ids(texts)
-    seeds = pd.util.hash_array(np.array([f"{lang} {w}" for w in names.to_pylist()], dtype=object))
-    word_hash = np.where(ids >= 0, seeds[ids], 0) if len(seeds) else np.zeros(0, np.uint64)
-
-    def batch(length: int, phrases: pa.Array, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        n = len(counts)
-        columns = [pa.array([lang] * n), pa.array(np.full(n, length, np.int32)), phrases.cast(pa.string())]
-        columns += [pa.array(cells.astype(np.int32)), pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "length", "phrase", "cell", "n"])
-
-    # per length: where phrases start, their numbers within this chunk, their hashes and when they joined in
+def runs(ids: np.ndarray, names: list[str], lang: str, reached: np.ndarray, longest: int) -> Iterator[tuple]:
+    """Per length the places where phrases start that may be frequent, their hashes, and the scans they joined in."""
+    seeds = pd.util.hash_array(np.array([f"{lang} {w}" for w in names], dtype=object))
     at = np.flatnonzero(ids >= 0)
-    code, hashes, joined = ids[at], word_hash[at], np.zeros(len(at), np.uint8)
-    if scan < shards:
-        yield batch(0, pa.array([""]), np.zeros(1), np.array([len(at)]))
+    word_hash = np.zeros(len(ids), np.uint64)
+    word_hash[at] = seeds[ids[at]]
+    hashes, joined = word_hash[at], np.zeros(len(at), np.uint8)
     for length in range(1, longest + 1):
-        cells = (hashes >> np.uint64(40)).astype(np.int64)
-        counted = (joined <= scan) & (scan < joined.astype(int) + shards)
-        _, first, counts = np.unique(code[counted], return_index=True, return_counts=True)
-        first = np.flatnonzero(counted)[first]
-        if len(first):
-            parts = [names.take(pa.array(ids[at[first] + k])) for k in range(length)]
-            yield batch(length, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), cells[first], counts)
+        since = reached[cells(hashes)]
+        yield length, at, hashes, joined, since
         # a longer phrase needs this one and the one that starts a word later
-        since = reached[cells]
-        on = np.flatnonzero((since != NEVER) & (np.append(at[1:], -1) == at + 1))
-        on = on[since[on + 1] != NEVER]
-        if length == longest or not len(on):
-            return
+        on = np.flatnonzero((since[:-1] != NEVER) & (since[1:] != NEVER) & (at[1:] == at[:-1] + 1))
         joined = np.maximum(since[on], since[on + 1])
         hashes = (hashes[on] ^ (hashes[on] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word_hash[at[on] + length]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        _, short = np.unique(code[on], return_inverse=True)
-        code, at = short * np.int64(len(names)) + ids[at[on] + length], at[on]
+        at = at[on]
+
+
+def cells(hashes: np.ndarray) -> np.ndarray:
+    """The places of hashes in the table of reached phrases."""
+    return (hashes >> np.uint64(40)).astype(np.int32)
+
+
+def count_hashes(texts: list[str], lang: str, reached: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases in their first cycle that haven't reached the least count."""
+    ids, names = word_ids(texts)
+    for _, _, hashes, joined, since in runs(ids, names.to_pylist(), lang, reached, longest - 1):
+        open_ones = (since == NEVER) & (scan < joined.astype(int) + shards)
+        keys, first, counts = np.unique(hashes[open_ones], return_index=True, return_counts=True)
+        columns = [pa.array(keys.view(np.int64)), pa.array(joined[open_ones][first].astype(np.int32)), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "joined", "n"])
+
+
+def spell_phrases(texts: list[str], lang: str, reached: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Exact counts of all phrases that may be frequent; the row of length 0 counts all words."""
+    ids, names = word_ids(texts)
+
+    def batch(length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), length, np.int32)), phrases.cast(pa.string()), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "length", "phrase", "n"])
+
+    yield batch(0, pa.array([""]), np.array([np.count_nonzero(ids >= 0)]))
+    for length, at, _, _, since in runs(ids, names.to_pylist(), lang, reached, longest):
+        at = at if length == longest else at[since != NEVER]
+        code = ids[at]
+        for k in range(1, length):  # numbers for whole phrases, word by word
+            code = np.unique(code, return_inverse=True)[1] * np.int64(len(names)) + ids[at + k]
+        _, first, counts = np.unique(code, return_index=True, return_counts=True)
+        parts = [names.take(pa.array(ids[at[first] + k])) for k in range(length)]
+        yield batch(length, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), counts)
 
 
-def scan_shard(texts: DataFrame, table: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
-    """Counts of one shard's phrases, a few rows for each phrase; table holds the packed reached phrases."""
+def over_texts(texts: DataFrame, table: Broadcast, count: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """count(texts, lang, reached) over large chunks of texts of one lang; table holds the packed reached phrases."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.frombuffer(decompress(table.value), np.uint8)
         waiting: dict[str, list[str]] = {}
         size: dict[str, int] = {}
+        total = 0
         for rows in batches:
             for lang, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
                 waiting.setdefault(lang, []).append(text)
                 size[lang] = size.get(lang, 0) + len(text)
-                if sum(size.values()) > CHUNK:
+                total += len(text)
+                if total > CHUNK:
                     full = max(size, key=size.get)
-                    size.pop(full)
-                    yield from count_phrases(waiting.pop(full), full, reached, scan, shards, longest)
+                    total -= size.pop(full)
+                    yield from count(waiting.pop(full), full, reached)
         for lang, left in waiting.items():
-            yield from count_phrases(left, lang, reached, scan, shards, longest)
+            yield from count(left, lang, reached)
 
-    return texts.select("lang", "text").mapInArrow(count, COUNTED)
+    return texts.select("lang", "text").mapInArrow(scan, schema)
 
 
-def newly_reached(counts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """The hash values of all phrases that have reached the least count, as bitmaps gathered by Spark."""
-    found = counts.where((F.col("n") >= least) & F.col("length").between(1, longest - 1))
-    cell = F.col("cell").cast("long") + 1  # bucket b of Spark's bitmaps holds 32768 values from (b - 1) * 32768 + 1 on
+def newly_reached(found: DataFrame) -> np.ndarray:
+    """The places of the phrases found in the table of reached ones, as bitmaps gathered by Spark."""
+    cell = F.shiftrightunsigned("key", 40) + 1  # bucket b of Spark's bitmaps holds 32768 values from (b - 1) * 32768 + 1 on
     maps = found.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
     marked = np.zeros(CELLS, bool)
     for row in maps.collect():  # at most CELLS / 32768 rows of 4 KB
@@ -139,21 +157,24 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, shards: i
     dealt = texts.withColumn("shard", F.monotonically_increasing_id() % shards)
     dealt.write.partitionBy("shard").parquet(folder)  # each text is in one shard from here on, also if tasks are repeated
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    pack = lambda: spark.sparkContext.broadcast(compress(reached.tobytes(), 1))
 
-    reached, last, scan, totals = np.full(CELLS, NEVER, np.uint8), 0, 0, None
+    reached, last, scan, waiting = np.full(CELLS, NEVER, np.uint8), 0, 0, None
     while scan < last + shards:
-        table = spark.sparkContext.broadcast(compress(reached.tobytes(), 1))
-        seen = scan_shard(dealt.where(F.col("shard") == scan % shards), table, scan, shards, longest)
-        seen = seen if totals is None else seen.unionByName(totals)
-        # words all end their cycle with the first round, so rare ones can go then
-        seen = seen.groupBy("lang", "length", "phrase").agg(F.first("cell").alias("cell"), F.sum("n").alias("n"))
-        totals = materialize(seen if scan < shards - 1 else seen.where(f"length != 1 or n >= {least}"))
+        table = pack()
+        count = partial(count_hashes, scan=scan, shards=shards, longest=longest)
+        seen = over_texts(dealt.where(F.col("shard") == scan % shards), table, count, FOUND)
+        seen = (seen if waiting is None else seen.unionByName(waiting)).groupBy("key", "joined").agg(F.sum("n").alias("n"))
+        # whatever has ended its cycle below the least count goes
+        seen = materialize(seen.where((F.col("n") >= least) | (F.col("joined") + shards - 1 > scan)))
         table.destroy()
-        scan += 1
-        new = newly_reached(totals, least, longest) & (reached == NEVER)
+        waiting, scan = seen.where(F.col("n") < least), scan + 1
+        new = newly_reached(seen.where(F.col("n") >= least)) & (reached == NEVER)
         if new.any():
             reached[new], last = scan, scan
-    return totals.where((F.col("n") >= least) | (F.col("length") == 0)).drop("cell")
+    spelled = over_texts(dealt, pack(), partial(spell_phrases, longest=longest), SPELLED)
+    counts = spelled.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= least) | (F.col("length") == 0))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 2, top: int = 2000) -> DataFrame:
