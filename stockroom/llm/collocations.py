@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from zlib import compress, decompress
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
@@ -58,7 +58,7 @@ def word_ids(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
 
 def runs(ids: np.ndarray, names: list[str], lang: str, reached: np.ndarray, longest: int) -> Iterator[tuple]:
     """Per length the places where phrases start that may be frequent, their hashes, and the scans they joined in."""
-    seeds = pd.util.hash_array(np.array([f"{lang} {w}" for w in names], dtype=object))
+    seeds = pd.util.hash_array(np.array(names, dtype=object), categorize=False) ^ np.uint64(crc32(lang.encode()) * 0x9E3779B1)
     at = np.flatnonzero(ids >= 0)
     word_hash = np.zeros(len(ids), np.uint64)
     word_hash[at] = seeds[ids[at]]
@@ -83,10 +83,10 @@ def count_hashes(texts: list[str], lang: str, reached: np.ndarray, scan: int, sh
     """Counts of phrases in their first cycle that haven't reached the least count."""
     ids, names = word_ids(texts)
     for _, _, hashes, joined, since in runs(ids, names.to_pylist(), lang, reached, longest - 1):
-        open_ones = (since == NEVER) & (scan < joined.astype(int) + shards)
-        keys, first, counts = np.unique(hashes[open_ones], return_index=True, return_counts=True)
-        columns = [pa.array(keys.view(np.int64)), pa.array(joined[open_ones][first].astype(np.int32)), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "joined", "n"])
+        for start in range(max(0, scan - shards + 1), scan + 1):
+            keys, counts = np.unique(hashes[(since == NEVER) & (joined == start)], return_counts=True)
+            columns = [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), start, np.int32)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "joined", "n"])
 
 
 def spell_phrases(texts: list[str], lang: str, reached: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
