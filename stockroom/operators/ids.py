@@ -3,6 +3,8 @@
 `monotonically_increasing_id` depends on partitioning and a global `row_number` runs in one
 task. Instead rows are range-partitioned by the ordering key, numbered within each partition,
 and shifted by the row counts of the partitions before them (a table of one row per partition).
+The partitioned rows are written before they are counted: Spark draws the bounds of a range partition
+from a sample, so reading the same rows twice could split them in two different ways.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
+
 
 def positions(df: DataFrame, order_col: str, out: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in rising `order_col` (which must be unique)."""
@@ -19,6 +23,7 @@ def positions(df: DataFrame, order_col: str, out: str = "position", num_partitio
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -30,6 +35,17 @@ def positions(df: DataFrame, order_col: str, out: str = "position", num_partitio
     )
 
 
+def running_totals(df: DataFrame, order_col: str, size_col: str, out: str) -> DataFrame:
+    """Add the sum of size_col over all rows before each one in rising `order_col` (which must be unique)."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").agg(F.sum(size_col).alias("_sum")).select("_pid", F.sum("_sum").over(before).alias("_off"))
+    within = F.sum(size_col).over(Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    summed = tagged.withColumn("_in", within).join(F.broadcast(offsets), "_pid", "left")  # one row per partition
+    return summed.withColumn(out, F.coalesce("_off", F.lit(0)) + F.coalesce("_in", F.lit(0))).drop("_pid", "_off", "_in")
+
+
 def high_water(df: DataFrame, col: str) -> int:
     """Largest value of an id column, 0 for an empty table."""
     row = df.agg(F.max(col).alias("m")).first()

@@ -32,7 +32,7 @@ from stockroom.functions.requests import first_value, supplied_pairs
 from stockroom.functions.text import is_supplied, partner_name
 from stockroom.functions.values import parse_int, parse_long
 from stockroom.operators.folds import fold_groups
-from stockroom.operators.ids import assign_ids, high_water
+from stockroom.operators.ids import assign_ids, high_water, positions, running_totals
 from stockroom.operators.lookups import EMPLOYEE_NAME_FIELDS, lowest_id_by
 from stockroom.operators.matching import canonical_column, match_rows
 from stockroom.operators.views import invoice_details_view
@@ -430,14 +430,15 @@ def _loose(text, field):
     return text.strip(" ").lower() in words
 
 
-FLAG_FOLD_SCHEMA = "seq long, note long, kind string, ty boolean, st boolean, bty boolean, bst boolean"
+FLAG_FOLD_SCHEMA = "seq long, alike boolean, unit long, kind string, ty boolean, st boolean, bty boolean, bst boolean"
 
 
 def _fold_flags(key, rows: list[dict]) -> list[tuple]:
-    """Apply one note's candidate edits in seq order, leaving out those refused elsewhere.
+    """Apply one unit's candidate edits in seq order, leaving out those refused elsewhere.
 
-    Emits, per edit that matches the note: 'refusal' if the note refuses it; else, unless it is
-    refused, 'edit' (a label differs) or 'same', with the note's flags after and before.
+    A unit is a note, or all notes with the same flags that no request singles out. Emits, per edit that
+    matches the unit: 'refusal' if it refuses the edit; else, unless that is refused, 'edit' (a label
+    differs) or 'same', with the flags after and before.
     """
     state = [_flag_value(rows[0]["ty"]), _flag_value(rows[0]["st"])]
     out = []
@@ -456,13 +457,13 @@ def _fold_flags(key, rows: list[dict]) -> list[tuple]:
         edits = {f: sets[f] for f in LABEL_FIELDS if f in sets and sets[f] != now[f]}
         others = {f: v for f, v in sets.items() if f not in FLAG_FIELDS and f not in IGNORED_EDITS}
         if not edits and others and any(values.get(f) != v for values in (json.loads(r["values"]) for r in group) for f, v in others.items()):
-            out.append((seq, key[0], "refusal", None, None, None, None))
+            out.append((seq, *key, "refusal", None, None, None, None))
         elif not group[0]["refused"]:
             if "type_invoice_text" in edits:
                 state[0] = _loose(edits["type_invoice_text"], "type_invoice_text")
             if "status_text" in edits:
                 state[1] = _loose(edits["status_text"], "status_text")
-            out.append((seq, key[0], "edit" if edits else "same", *state, ty, st))
+            out.append((seq, *key, "edit" if edits else "same", *state, ty, st))
     return out
 
 
@@ -472,21 +473,53 @@ def _flag_value(v):
     return bool(v)
 
 
-def _edit_candidates(view: DataFrame, accepted: DataFrame) -> DataFrame:
-    """(view row, request) pairs that may match while the edits change labels.
+UNIT = ["alike", "unit"]
+FLAG_STATE = ["type_invoice_bool", "status_bool"]
 
-    Fields that no edit changes must match as they are. A request testing only flags may also reach
-    a note that another candidate relabels: such a note can show either label of that flag. These
-    pairs come from an equi-join on (field, value), so a request meets only notes whose flag can
-    take the value it tests.
+
+def _alike_notes(view: DataFrame, notes: DataFrame) -> DataFrame:
+    """View rows that stand for all notes with the same flags: whatever value some of them lacks, one of the rows lacks.
+
+    Three rows per pair of flags hold each field's lowest value, its highest, and null where one occurs.
+    """
+    shared = [*FLAG_STATE, *LABEL_FIELDS]
+    rest = [c for c in view.columns if c not in shared]
+    bounds = [f(c).alias(f"{n}_{c}") for c in rest for n, f in (("low", F.min), ("high", F.max), ("filled", lambda x: F.every(F.col(x).isNotNull())))]
+    sides = view.join(notes.select("invoice_id", *UNIT), "invoice_id").groupBy(*UNIT, *shared).agg(*bounds)
+    pick = {
+        "low": lambda c: F.col(f"low_{c}"),
+        "high": lambda c: F.col(f"high_{c}"),
+        "gap": lambda c: F.when(F.col(f"filled_{c}"), F.col(f"low_{c}")),
+    }
+    return union_all([sides.select(*UNIT, *shared, *[value(c).alias(c) for c in rest]) for value in pick.values()])
+
+
+def _edit_candidates(view: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(view row, request) pairs that may match while the edits change labels, and the unit of each note.
+
+    Fields that no edit changes must match as they are; notes matched so are units of their own. Requests
+    that test only flags do the same to all other notes with the same flags, so these are followed as one
+    unit each, at most nine in all. Such requests may also reach a unit that another candidate relabels: it can
+    show either label of that flag. These pairs come from an equi-join on (field, value).
     """
     req_cols = ["seq", "ts", "conds", "sets"]
     keyed = accepted.withColumn("_sc", F.map_filter("conds", lambda k, v: ~k.isin(list(FLAG_FIELDS))))
-    fixed = match_rows(view, keyed.filter(F.size(F.map_keys("_sc")) > 0), "_sc", NOTE_KINDS, req_cols)
+    narrow = keyed.filter(F.size(F.map_keys("_sc")) > 0)
+    own = view.withColumn("alike", F.lit(False)).withColumn("unit", F.col("invoice_id"))
+    fixed = match_rows(own, narrow, "_sc", NOTE_KINDS, req_cols)
     only_flags = keyed.filter(F.size(F.map_keys("_sc")) == 0)
-    found = union_all([fixed, match_rows(view, only_flags, "conds", NOTE_KINDS, req_cols)])
     if only_flags.isEmpty():
-        return found
+        fixed = materialize(fixed)
+        return fixed, fixed.select("invoice_id", *UNIT).distinct()
+    singled = fixed.select("invoice_id", F.lit(True).alias("_own")).distinct()
+    state = F.coalesce(F.col("type_invoice_bool").cast("int"), F.lit(2)) * 3 + F.coalesce(F.col("status_bool").cast("int"), F.lit(2))
+    notes = view.groupBy("invoice_id").agg(F.min(state).cast("long").alias("_low"), F.max(state).alias("_high"))
+    notes = notes.join(singled, "invoice_id", "left")
+    alike = F.col("_own").isNull() & (F.col("_low") == F.col("_high"))
+    notes = materialize(notes.select("invoice_id", alike.alias("alike"), F.when(alike, F.col("_low")).otherwise(F.col("invoice_id")).alias("unit")))
+    single = notes.filter(~F.col("alike"))
+    rows = materialize(own.join(single, "invoice_id", "left_semi").unionByName(_alike_notes(view, notes.filter("alike"))))
+
     shown = {
         "type_invoice_text": [("type_invoice_text", S.TYPE_LABEL_TRUE), ("type_invoice_text", S.TYPE_LABEL_FALSE),
                               ("type_invoice_bool", "true"), ("type_invoice_bool", "false")],
@@ -495,43 +528,71 @@ def _edit_candidates(view: DataFrame, accepted: DataFrame) -> DataFrame:
     }
     sides = {f: F.array(*[F.struct(F.lit(k).alias("_f"), F.lit(v).alias("_v")) for k, v in pairs]) for f, pairs in shown.items()}
     tested = only_flags.select(*req_cols, F.explode("conds").alias("_f", "_v"))
-    met = materialize(found.select("invoice_id", *req_cols).dropDuplicates(["invoice_id", "seq"]))
+    found = union_all([fixed, match_rows(rows, only_flags, "conds", NOTE_KINDS, req_cols)])
+    met = materialize(found.select(*UNIT, *req_cols).dropDuplicates([*UNIT, "seq"]))
     for _ in LABEL_FIELDS:  # a relabelled flag can bring in edits of the other flag, once
-        relabeled = met.select("invoice_id", F.explode(F.map_keys("sets")).alias("_r")).filter(F.col("_r").isin(list(LABEL_FIELDS))).distinct()
+        relabeled = met.select(*UNIT, F.explode(F.map_keys("sets")).alias("_r")).filter(F.col("_r").isin(list(LABEL_FIELDS))).distinct()
         takes = relabeled.select(
-            "invoice_id", F.explode(F.when(F.col("_r") == "type_invoice_text", sides["type_invoice_text"]).otherwise(sides["status_text"])).alias("_fv")
-        ).select("invoice_id", "_fv._f", "_fv._v")
-        reached = takes.join(tested, ["_f", "_v"]).select("invoice_id", *req_cols)
-        met = materialize(met.unionByName(reached).dropDuplicates(["invoice_id", "seq"]))
-    return union_all([fixed, view.join(met.filter(F.forall(F.map_keys("conds"), lambda k: k.isin(list(FLAG_FIELDS)))), "invoice_id").select(*fixed.columns)])
+            *UNIT, F.explode(F.when(F.col("_r") == "type_invoice_text", sides["type_invoice_text"]).otherwise(sides["status_text"])).alias("_fv")
+        ).select(*UNIT, "_fv._f", "_fv._v")
+        reached = takes.join(tested, ["_f", "_v"]).select(*UNIT, *req_cols)
+        met = materialize(met.unionByName(reached).dropDuplicates([*UNIT, "seq"]))
+    wide = rows.join(met.filter(F.forall(F.map_keys("conds"), lambda k: k.isin(list(FLAG_FIELDS)))), UNIT)
+    return union_all([fixed, wide.select(*rows.columns, *req_cols)]), notes
+
+
+def _flag_audit(stored: DataFrame, members: DataFrame, edits: DataFrame, start_log_id: int) -> DataFrame:
+    """One UPDATE audit row per edit and note of its unit.
+
+    Log ids follow from the notes that earlier edits updated and the note's place in its unit, so the
+    rows, which can be many more than notes and requests, are written without sorting them.
+    """
+    at = F.struct(*UNIT, "note")
+    placed = positions(members.withColumn("_at", at), "_at", "_k").drop("_at")
+    first = placed.groupBy(*UNIT).agg(F.min("_k").alias("_first"))
+    header = stored.select(F.col("invoice_id").alias("note"), "counteragentid", "date_time").dropDuplicates(["note"])
+    notes = materialize(placed.join(first, UNIT).join(header, "note"))
+    begun = materialize(running_totals(edits.withColumn("_at", F.struct("seq", *UNIT)), "_at", "notes", "_before").drop("_at"))
+    rows = notes.join(begun, UNIT)
+
+    def image(t: str, s: str) -> Column:
+        return F.struct(F.col("note").alias("invoice_id"), "counteragentid", "date_time", F.col(t).alias("type_invoice"), F.col(s).alias("status"))
+
+    log_id = F.lit(int(start_log_id)) + F.col("_before") + F.col("_k") - F.col("_first") + 1
+    staged = stage_audit(rows, "invoice", "UPDATE", [log_id], image("bty", "bst"), image("ty", "st"), F.col("ts"))
+    return staged.select(F.col("_order.k0").alias("log_id"), *[c for c in staged.columns if c != "_order"])
 
 
 def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, DataFrame]:
     """Change note type and status through their labels; other edits fail or are dropped.
 
     Typed text compares exactly. A value that cannot be read differs from every stored one. The
-    outcomes hold, per request, the notes it matched and those whose flags it changed.
+    outcomes hold, per request, the notes it matched and those whose flags it changed. The work grows with
+    the notes and the requests, and with the rows that the audit log gets.
     """
     parsed = parse_requests(requests, NOTE_KINDS, keep_unreadable=True, partner_quotes=False)
     accepted = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
     view = materialize(invoice_details_view(db))
     canon = F.to_json(F.struct(*[canonical_column(F.col(c), NOTE_KINDS[c]).alias(c) for c in NOTE_KINDS if c in view.columns]))
+    candidates, units = _edit_candidates(view, accepted)
     pairs = materialize(
-        _edit_candidates(view, accepted).select(
-            F.col("invoice_id").alias("note"), "seq", F.col("type_invoice_bool").alias("ty"), F.col("status_bool").alias("st"),
+        candidates.select(
+            *UNIT, "seq", F.col("type_invoice_bool").alias("ty"), F.col("status_bool").alias("st"),
             F.to_json("conds").alias("tests"), F.to_json("sets").alias("assigns"), canon.alias("values"),
         )
     )
     refused = db["invoice"].sparkSession.createDataFrame([], "seq bigint, refused boolean")
     while True:
         marked = pairs.join(refused, "seq", "left").withColumn("refused", F.coalesce("refused", F.lit(False)))
-        folded = materialize(fold_groups(marked, ["note"], ["seq"], _fold_flags, FLAG_FOLD_SCHEMA))
+        folded = materialize(fold_groups(marked, UNIT, ["seq"], _fold_flags, FLAG_FOLD_SCHEMA))
         found = materialize(folded.filter(F.col("kind") == "refusal").select("seq", F.lit(True).alias("refused")).distinct())
         if found.exceptAll(refused).isEmpty() and refused.exceptAll(found).isEmpty():
             break
         refused = found
-    updates = folded.filter(F.col("kind") == "edit")
-    final = updates.groupBy("note").agg(F.max_by(F.struct("ty", "st"), "seq").alias("f"))
+    edits = folded.filter(F.col("kind") == "edit")
+    members = units.withColumnRenamed("invoice_id", "note")
+    size = units.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("notes"))
+    final = members.join(edits.groupBy(*UNIT).agg(F.max_by(F.struct("ty", "st"), "seq").alias("f")), UNIT)
     inv = db["invoice"]
     table = inv.join(final, inv["invoice_id"] == final["note"], "left").select(
         "invoice_id",
@@ -540,24 +601,13 @@ def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Data
         F.when(F.col("note").isNotNull(), F.col("f.ty")).otherwise(F.col("type_invoice")).alias("type_invoice"),
         F.when(F.col("note").isNotNull(), F.col("f.st")).otherwise(F.col("status")).alias("status"),
     )
-    ts = accepted.select(F.col("seq").alias("_s"), F.col("ts"))
-    rows = updates.join(ts, updates["seq"] == ts["_s"]).join(
-        inv.select(F.col("invoice_id").alias("_i"), "counteragentid", "date_time").dropDuplicates(["_i"]), F.col("note") == F.col("_i")
-    )
-
-    def image(t: str, s: str) -> Column:
-        return F.struct(F.col("note").alias("invoice_id"), "counteragentid", "date_time", F.col(t).alias("type_invoice"), F.col(s).alias("status"))
-
-    audit = number_audit(
-        stage_audit(rows, "invoice", "UPDATE", [F.col("seq"), F.col("note")], image("bty", "bst"), image("ty", "st"), F.col("ts")),
-        start_log_id,
-    )
+    audit = _flag_audit(inv, members, edits.join(accepted.select("seq", "ts"), "seq").join(size, UNIT), start_log_id)
     rejects = parsed.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(
         refused.select("seq", F.lit("field_not_editable").alias("reason"))
     )
     differs = ~(F.col("ty").eqNullSafe(F.col("bty")) & F.col("st").eqNullSafe(F.col("bst")))
-    reach = folded.filter(F.col("kind") != "refusal").groupBy("seq").agg(
-        F.count(F.lit(1)).alias("matched"), F.count_if(differs).alias("changed")
+    reach = folded.filter(F.col("kind") != "refusal").join(size, UNIT).groupBy("seq").agg(
+        F.sum("notes").alias("matched"), F.sum(F.when(differs, F.col("notes")).otherwise(0)).alias("changed")
     )
     rejected = F.col("reason").isNotNull()
     outcomes = parsed.select("seq").join(rejects, "seq", "left").join(reach, "seq", "left").select(

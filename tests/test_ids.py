@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stockroom.operators.ids import assign_ids, lower_median, positions
+from stockroom.operators.ids import assign_ids, lower_median, positions, running_totals
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
@@ -25,3 +25,12 @@ def test_assign_ids_start_above_high_water(spark):
 def test_lower_median_of_distinct_values(spark, values, median):
     df = spark.createDataFrame([(v,) for v in values], "log_id long")
     assert lower_median(df, "log_id") == median
+
+
+def test_positions_and_totals_of_many_wide_rows(spark):
+    rows = spark.range(0, 60_000, 1, 6).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 40).alias("wide"), F.lit(2).alias("n"))
+    placed = positions(rows, "k", "at")
+    assert tuple(placed.agg(F.count_distinct("at"), F.min("at"), F.max("at")).first()) == (60_000, 1, 60_000)
+    assert placed.where("wide is null").count() == 0
+    summed = running_totals(rows, "k", "n", "before")
+    assert tuple(summed.agg(F.count_distinct("before"), F.min("before"), F.max("before")).first()) == (60_000, 0, 119_998)
