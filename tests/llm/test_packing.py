@@ -17,9 +17,8 @@ TEXTS = [None, "", "a", "Hello <|endoftext|> world", "é" * 3000, " \n\n  x\t",
 
 def test_ids_equal_the_tokenizers_library():
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    for text in TEXTS:
-        assert tokens.encode(text, RANKS).tolist() == reference.encode(text or "", add_special_tokens=False).ids
+    for text in [*TEXTS, "<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext", "<|endoftext|>\n\n\tc "]:
+        assert tokens.encode_special(text, RANKS).tolist() == reference.encode(text or "", add_special_tokens=False).ids
 
 
 def test_fullest_combination():
@@ -52,7 +51,7 @@ def test_sequences_hold_the_documents(spark, capacity):
         assert list(sequence["offset"]) == [0, *ends[:-1]] and ends.iloc[-1] <= capacity
     assert (rows["length"] * 4 == rows["ids"].map(len)).all()
     assert (rows.loc[rows["piece"] > 0, "length"] == capacity).all()
-    whole = sorted(tokens.encode(t, RANKS).tobytes() + b"\0" * 4 for t in TEXTS * 3)
+    whole = sorted(tokens.encode_special(t, RANKS).tobytes() + b"\0" * 4 for t in TEXTS * 3)
     pieces = []
     for _, same in rows.groupby("doc_id"):
         copies = (same["piece"] == 0).sum()
