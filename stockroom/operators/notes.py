@@ -35,7 +35,7 @@ from stockroom.operators.folds import fold_groups
 from stockroom.operators.ids import assign_ids, high_water, positions, running_totals
 from stockroom.operators.lookups import EMPLOYEE_NAME_FIELDS, lowest_id_by
 from stockroom.operators.matching import canonical_column, match_rows
-from stockroom.operators.views import invoice_details_view
+from stockroom.operators.views import assignments_with_staff, invoice_details_view, lines_with_parts
 from stockroom.operators.writes import number_audit, parse_requests, stage_audit, union_all, with_copies
 from stockroom.session import materialize
 
@@ -57,6 +57,8 @@ NOTE_KINDS = {
     "type_invoice_bool": "boolean",
 }
 NOTE_COLS = S.INVOICE.columns
+NOTE_KEYS = {"invoice": "invoice_id", "invoice_detail": "invoiceid", "invoice_employee": "invoiceid"}
+STAFF_FIELDS = ["responsible_last_name", "responsible_first_name", "responsible_patronymic", "responsible_id"]
 TABLE_RANK = {"invoice": 0, "invoice_detail": 1, "invoice_employee": 2, "details": 3}
 
 
@@ -138,9 +140,35 @@ def status_only_changes(db: Db, requests: DataFrame, start_log_id: int) -> dict[
 # Deletes through the note view
 
 
-def note_view_with_parts(db: Db) -> DataFrame:
-    """The note view with each line's part id kept, for deletes that act on parts."""
-    return invoice_details_view(db, keep_part_id=True)
+def requested_view(db: Db, requests: DataFrame, map_col: str = "conds", keep_part_id: bool = False) -> DataFrame:
+    """The rows of the note view that `requests` can match, written out.
+
+    Each request first looks for notes by its conditions on one side of the view: the header, the
+    partner, the staff or the lines. Only these notes are then joined over all six tables. A request
+    that tests nothing but labels may match any note, so with one the whole view is needed.
+    """
+    sides = {
+        "header": (["invoice_id", "date_time"], lambda: db["invoice"]),
+        "partner": (["counteragent_name"], lambda: db["invoice"].join(db["counteragent"], F.col("counteragentid") == F.col("counteragent_id"))),
+        "staff": (STAFF_FIELDS, lambda: assignments_with_staff(db).withColumnRenamed("a_invoiceid", "invoice_id")),
+        "lines": (["type_detail", "quantity"], lambda: lines_with_parts(db).withColumnRenamed("invoiceid", "invoice_id")),
+    }
+    tested = F.map_keys(map_col)
+    side = F.coalesce(*[F.when(F.arrays_overlap(tested, F.array(*map(F.lit, fields))), F.lit(name)) for name, (fields, _) in sides.items()])
+    known = (F.size(tested) > 0) & F.forall(tested, lambda k: k.isin(list(NOTE_KINDS)))  # others match nothing
+    keyed = requests.filter(known).select(side.alias("side"), F.col(map_col).alias("tests"))
+    present = {r["side"] for r in keyed.select("side").distinct().collect()}
+    if None in present:
+        return materialize(invoice_details_view(db, keep_part_id))
+    found = [db["invoice"].select("invoice_id").limit(0)]
+    for name in sorted(present):
+        fields, rows = sides[name]
+        own = F.map_filter("tests", lambda k, _: k.isin(fields)).alias("tests")
+        wanted = keyed.filter(F.col("side") == name).select(own).withColumn("pairs", F.map_entries("tests")).dropDuplicates(["pairs"])
+        found.append(match_rows(rows().select("invoice_id", *[f for f in fields if f != "invoice_id"]), wanted, "tests", NOTE_KINDS, []).select("invoice_id"))
+    notes = materialize(union_all(found).distinct())
+    cut = {t: db[t].join(notes.withColumnRenamed("invoice_id", k), k, "left_semi") for t, k in NOTE_KEYS.items()}
+    return materialize(invoice_details_view({**db, **cut}, keep_part_id))
 
 
 def delete_notes(db: Db, requests: DataFrame, start_log_id: int, purge_parts: bool = False) -> dict[str, DataFrame]:
@@ -150,7 +178,7 @@ def delete_notes(db: Db, requests: DataFrame, start_log_id: int, purge_parts: bo
     """
     parsed = parse_requests(requests, NOTE_KINDS, need_conditions=True, need_values=False, partner_quotes=False)
     usable = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
-    view = materialize(note_view_with_parts(db) if purge_parts else invoice_details_view(db))
+    view = requested_view(db, usable, keep_part_id=purge_parts)
     keep = ["seq", "ts", "invoice_id"] + (["detailid"] if purge_parts else [])
     matched = materialize(match_rows(view, usable, "conds", NOTE_KINDS, ["seq", "ts"]).select(*keep))
     note_by = materialize(matched.groupBy("invoice_id").agg(F.min_by(F.struct("seq", "ts"), "seq").alias("by")))
@@ -572,7 +600,7 @@ def flag_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict[str, Data
     """
     parsed = parse_requests(requests, NOTE_KINDS, keep_unreadable=True, partner_quotes=False)
     accepted = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
-    view = materialize(invoice_details_view(db))
+    view = requested_view(db, accepted)
     canon = F.to_json(F.struct(*[canonical_column(F.col(c), NOTE_KINDS[c]).alias(c) for c in NOTE_KINDS if c in view.columns]))
     candidates, units = _edit_candidates(view, accepted)
     pairs = materialize(
@@ -627,7 +655,8 @@ def judge_edits_by_role(db: Db, requests: DataFrame) -> DataFrame:
     """
     parsed = parse_requests(requests, NOTE_KINDS, need_values=False, keep_unreadable=True, partner_quotes=False)
     judged = parsed.filter(F.col("reason").isNull() & F.col("login").isin("clerk", "manager"))
-    hits = match_rows(materialize(invoice_details_view(db)), judged.filter(~F.col("never")), "conds", NOTE_KINDS, ["seq", "sets"])
+    usable = judged.filter(~F.col("never"))
+    hits = match_rows(requested_view(db, usable), usable, "conds", NOTE_KINDS, ["seq", "sets"])
     typed = F.col("sets")["status_text"]
     moves = F.coalesce(flags.text_to_boolean(typed, "status") != F.col("status_bool"), F.lit(False)) & typed.isNotNull()
     reach = hits.groupBy("seq").agg(F.count_distinct("invoice_id").alias("_notes"), F.every(moves).alias("_moves"))

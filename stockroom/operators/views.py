@@ -81,13 +81,13 @@ def warehouse_details_view(db: Db, with_ids: bool = False) -> DataFrame:
     return joined.select(*cols)
 
 
-def _lines_with_parts(db: Db) -> DataFrame:
+def lines_with_parts(db: Db) -> DataFrame:
     lines = db["invoice_detail"].select("invoiceid", "detailid", "quantity")
     parts = db["details"].select("detail_id", "type_detail")
     return lines.join(parts, lines["detailid"] == parts["detail_id"], "inner")
 
 
-def _assignments_with_staff(db: Db) -> DataFrame:
+def assignments_with_staff(db: Db) -> DataFrame:
     assign = db["invoice_employee"].select(F.col("invoiceid").alias("a_invoiceid"), "responsible")
     staff = db["employee"].select(
         F.col("employee_id").alias("responsible_id"),
@@ -108,8 +108,8 @@ def invoice_details_view(db: Db, keep_part_id: bool = False) -> DataFrame:
     inv = db["invoice"].select("invoice_id", "counteragentid", "date_time", "type_invoice", "status")
     partner = db["counteragent"].select("counteragent_id", "counteragent_name")
     header = inv.join(partner, inv["counteragentid"] == partner["counteragent_id"], "inner")
-    lines = _lines_with_parts(db)
-    staff = _assignments_with_staff(db)
+    lines = lines_with_parts(db)
+    staff = assignments_with_staff(db)
     joined = header.join(lines, header["invoice_id"] == lines["invoiceid"], "inner").join(
         staff, F.col("invoice_id") == staff["a_invoiceid"], "inner"
     )
@@ -141,8 +141,8 @@ def invoice_view_variant(db: Db, style: str = "ids") -> DataFrame:
     """
     if style == "ids":
         inv = db["invoice"].select("invoice_id", "counteragentid", "date_time", "type_invoice", "status")
-        lines = _lines_with_parts(db).select("invoiceid", "detailid", "quantity")
-        staff = _assignments_with_staff(db)
+        lines = lines_with_parts(db).select("invoiceid", "detailid", "quantity")
+        staff = assignments_with_staff(db)
         joined = inv.join(lines, inv["invoice_id"] == lines["invoiceid"], "inner").join(
             staff, F.col("invoice_id") == staff["a_invoiceid"], "inner"
         )

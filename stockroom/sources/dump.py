@@ -8,20 +8,25 @@ written `\\\\`, `\\t`, `\\n` or `\\r`. Other lines of a dump are ignored on impo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom import schema as S
-from stockroom.sources.textlines import numbered_lines
+from stockroom.session import materialize, ship_package
 
 HEADER = r"^COPY public\.(\w+) \(([^)]*)\) FROM stdin;$"
 END = "\\."
 NULL = "\\N"
 # A character that cannot occur in stored text, used while undoing escapes.
 PLACEHOLDER = "\u0000"
+# Marks of lines besides table names: outside all blocks, and not known within a split of a file.
+OUTSIDE, UNSEEN = "", "?"
+LINE_COLUMNS = {"file": "string", "start": "long", "at": "long", "mark": "string", "block": "string", "value": "string"}
 
 
 def _field_text(c: Column, dtype: T.DataType) -> Column:
@@ -89,27 +94,55 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype)
 
 
+def _carry_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every line the last block mark at or before it in its split of a file, or UNSEEN before the first."""
+    split, mark = None, UNSEEN
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        splits = pa.concat_arrays([pa.array([split], pa.string()), batch.column("split")])
+        begun = pc.fill_null(pc.not_equal(splits[1:], splits[:-1]), True)
+        marks = pc.if_else(begun, pc.fill_null(batch.column("mark"), UNSEEN), batch.column("mark"))
+        carried = pc.fill_null_forward(pa.concat_arrays([pa.array([mark]), marks]))[1:]
+        split, mark = splits[-1].as_py(), carried[-1].as_py()
+        columns = [carried if name == "block" else batch.column(name) for name in LINE_COLUMNS]
+        yield pa.RecordBatch.from_arrays(columns, list(LINE_COLUMNS))
+
+
+def block_lines(spark: SparkSession, path: str) -> DataFrame:
+    """table_name and value of every row line of a dump's COPY blocks, from one pass over its text.
+
+    Each task carries the last header or terminator forward over its lines. Lines at the start of a
+    split belong to the block that was open at the end of the splits before it, of which one row each
+    is kept. Files follow each other by name. A block without a terminator ends with the next header.
+    """
+    ship_package(spark)
+    header = F.regexp_extract("value", HEADER, 1)
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.when(F.col("value") == F.lit(END), F.lit(OUTSIDE)).when(header != "", header).alias("mark"),
+        "value",
+    )
+    marked = raw.withColumn("split", F.concat_ws(":", "start", "file")).withColumn("block", F.lit(UNSEEN))
+    lines = materialize(marked.mapInArrow(_carry_blocks, ", ".join(map(" ".join, LINE_COLUMNS.items()))))
+    ends = lines.groupBy("file", "start").agg(F.max_by("block", "at").alias("last"))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.when(F.col("last") != UNSEEN, F.col("last"))
+    opened = ends.select("file", "start", F.last(seen, ignorenulls=True).over(before).alias("opened"))
+    block = F.when(F.col("block") == UNSEEN, F.col("opened")).otherwise(F.col("block"))
+    rows = lines.filter("mark is null").join(opened, ["file", "start"])
+    return rows.select(block.alias("table_name"), "value").filter(F.col("table_name") != OUTSIDE)
+
+
 def import_dump(spark: SparkSession, path: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
     """Each COPY block of a dump as a typed table with its declared schema.
 
-    Lines are numbered by file and position, each data line is assigned to the block whose header
-    precedes it and whose terminator follows it (a range join against one row per block), and
-    its fields are split on tabs and typed. Other lines are ignored.
+    The text is read once for all tables; the fields of a block's lines are split on tabs and typed.
+    Lines outside the blocks are ignored.
     """
-    lines = numbered_lines(spark, path)
-    headers = lines.filter(F.col("value").rlike(HEADER)).select(
-        F.regexp_extract("value", HEADER, 1).alias("table_name"), F.col("position").alias("_start")
-    )
-    ends = lines.filter(F.col("value") == F.lit(END)).select(F.col("position").alias("_end"))
-    # A block ends at the first terminator after its header.
-    bounds = headers.join(ends, F.col("_end") > F.col("_start")).groupBy("table_name", "_start").agg(
-        F.min("_end").alias("_end")
-    )
-    data = lines.join(
-        F.broadcast(bounds),
-        (lines["position"] > bounds["_start"]) & (lines["position"] < bounds["_end"]),
-        "inner",
-    )
+    data = block_lines(spark, path)
     out = {}
     for name in tables or list(S.TABLES):
         fields = S.TABLES[name].schema.fields
