@@ -13,8 +13,6 @@ hashes stand for them. Hashes that several phrases share can only let a few more
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 from zlib import compress, crc32, decompress
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockroom.llm.common import send_texts
-from stockroom.session import checkpoint_dir, materialize
+from stockroom.session import materialize
 
 # Bytes of lower-cased text: signs that end a piece become line feeds, tabs become spaces.
 PLAIN = bytes(
@@ -149,21 +147,19 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, shards: i
     docs needs lang and text; null texts are empty, and texts without lang count as `und`. Words are split
     at spaces and tabs; no phrase reaches over a line end or one of `.,;:!?`. Phrases below the least count
     are left out; the phrase of length 0 counts all words. An empty table gives an empty result.
+    Each scan reads docs anew, so write out a table first if it is costly to compute.
     """
     spark = docs.sparkSession
     send_texts(spark)
-    folder = os.path.join(checkpoint_dir(spark), "stockroom-steps", uuid.uuid4().hex)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    dealt = texts.withColumn("shard", F.monotonically_increasing_id() % shards)
-    dealt.write.partitionBy("shard").parquet(folder)  # each text is in one shard from here on, also if tasks are repeated
-    dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    shard = F.pmod(F.xxhash64("lang", "text"), F.lit(shards))  # each text stays in one shard, however often it is read
     pack = lambda: spark.sparkContext.broadcast(compress(reached.tobytes(), 1))
 
     reached, last, scan, waiting = np.full(CELLS, NEVER, np.uint8), 0, 0, None
     while scan < last + shards:
         table = pack()
         count = partial(count_hashes, scan=scan, shards=shards, longest=longest)
-        seen = over_texts(dealt.where(F.col("shard") == scan % shards), table, count, FOUND)
+        seen = over_texts(texts.where(shard == scan % shards), table, count, FOUND)
         seen = (seen if waiting is None else seen.unionByName(waiting)).groupBy("key", "joined").agg(F.sum("n").alias("n"))
         # whatever has ended its cycle below the least count goes
         seen = materialize(seen.where((F.col("n") >= least) | (F.col("joined") + shards - 1 > scan)))
@@ -172,7 +168,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, shards: i
         new = newly_reached(seen.where(F.col("n") >= least)) & (reached == NEVER)
         if new.any():
             reached[new], last = scan, scan
-    spelled = over_texts(dealt, pack(), partial(spell_phrases, longest=longest), SPELLED)
+    spelled = over_texts(texts, pack(), partial(spell_phrases, longest=longest), SPELLED)
     counts = spelled.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= least) | (F.col("length") == 0))
 
