@@ -24,6 +24,7 @@ END = "\\."
 NULL = "\\N"
 # A character that cannot occur in stored text, used while undoing escapes.
 PLACEHOLDER = "\u0000"
+PART_LINES = 1_000_000
 # Marks of lines besides table names: outside all blocks, and not known within a split of a file.
 OUTSIDE, UNSEEN = "", "?"
 LINE_COLUMNS = {"file": "string", "start": "long", "at": "long", "mark": "string", "block": "string", "value": "string"}
@@ -67,11 +68,11 @@ def write_dump(db: Mapping[str, DataFrame], path: str) -> None:
     """Write a dump of the tables as ordered text part files under `path`.
 
     Lines are range-partitioned by (block, part, value) and sorted within partitions, so reading
-    the part files in name order gives each block's header, rows and terminator in order.
+    the part files in name order gives each block's header, rows and terminator in order. The number of
+    partitions grows with the lines, so that no task has many more than PART_LINES to sort.
     """
     lines = dump_lines(db)
-    spark = lines.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // PART_LINES + 1)
     ordered = lines.repartitionByRange(n, "block", "part", "value").sortWithinPartitions("block", "part", "value")
     ordered.select("value").write.mode("errorifexists").text(path)
 
@@ -127,12 +128,13 @@ def block_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     marked = raw.withColumn("split", F.concat_ws(":", "start", "file")).withColumn("block", F.lit(UNSEEN))
     lines = materialize(marked.mapInArrow(_carry_blocks, ", ".join(map(" ".join, LINE_COLUMNS.items()))))
-    ends = lines.groupBy("file", "start").agg(F.max_by("block", "at").alias("last"))
+    last = lines.groupBy("file", "start").agg(F.max("at").alias("at"))  # a row per split, and no sorting of the lines
+    ends = lines.select("at", F.col("block").alias("last")).join(F.broadcast(last), "at")
     before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.when(F.col("last") != UNSEEN, F.col("last"))
     opened = ends.select("file", "start", F.last(seen, ignorenulls=True).over(before).alias("opened"))
     block = F.when(F.col("block") == UNSEEN, F.col("opened")).otherwise(F.col("block"))
-    rows = lines.filter("mark is null").join(opened, ["file", "start"])
+    rows = lines.filter("mark is null").join(F.broadcast(opened), ["file", "start"])
     return rows.select(block.alias("table_name"), "value").filter(F.col("table_name") != OUTSIDE)
 
 

@@ -41,3 +41,12 @@ def test_blocks_over_files_and_splits(spark, splits, tmp_path):
     assert sorted(r["room_id"] for r in got["room"].collect()) == list(range(61))
     assert {tuple(r) for r in got["counteragent"].select("counteragent_id", "counteragent_name").collect()} == {(1, 'a\tb\\n "x"'), (2, None)}
     assert got["rack"].count() == got["shelf"].count() == 0
+
+
+def test_no_task_sorts_more_as_a_dump_grows(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(dump, "PART_LINES", 20)
+    db = load_db(spark, odd_dir, ["details"])
+    dump.write_dump(db, str(tmp_path / "dump"))
+    assert len(list((tmp_path / "dump").glob("part-*"))) > db["details"].count() // 40
+    dump.block_lines(spark, str(tmp_path / "dump")).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
