@@ -177,7 +177,11 @@ def delete_notes(db: Db, requests: DataFrame, start_log_id: int, purge_parts: bo
     With `purge_parts`, a matched row's part is deleted too unless a remaining line still names it.
     """
     parsed = parse_requests(requests, NOTE_KINDS, need_conditions=True, need_values=False, partner_quotes=False)
-    usable = parsed.filter(F.col("reason").isNull() & ~F.col("never"))
+    # of requests with the same conditions, only the first finds anything to delete
+    first = parsed.filter(F.col("reason").isNull() & ~F.col("never")).groupBy(tests_key("conds").alias("tests")).agg(
+        F.min(F.struct("seq", "ts")).alias("by"), F.any_value("conds").alias("conds")
+    )
+    usable = materialize(first.select("by.*", "conds"))
     view = requested_view(db, usable, keep_part_id=purge_parts)
     keep = ["seq", "ts", "invoice_id"] + (["detailid"] if purge_parts else [])
     matched = materialize(match_rows(view, usable, "conds", NOTE_KINDS, ["seq", "ts"]).select(*keep))

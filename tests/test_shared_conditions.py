@@ -56,3 +56,13 @@ def test_edits_judged_by_role(spark, db, matches):
     matches.clear()
     notes.judge_edits_by_role(db, requests_for(spark, "update", [("manager", x, done)] * 20))
     assert matches[-1] == 3
+
+
+@pytest.mark.parametrize("purge", [False, True])
+def test_deletes(spark, db, matches, purge):
+    asked = [("manager", {"type_detail": "x"}, {})] * 20 + [("manager", {"invoice_id": "1"}, {})]
+    res = notes.delete_notes(db, requests_for(spark, "delete", asked), 0, purge_parts=purge)
+    assert matches[-1] == 4
+    first = (1, "deleted", 2, 1) if purge else (1, "deleted", 2, 3, 2)
+    assert sorted(map(tuple, res["outcomes"].collect())) == [first] + [(i, "deleted", *[0] * (len(first) - 2)) for i in range(2, 22)]
+    assert [r["invoice_id"] for r in res["tables"]["invoice"].collect()] == [3]
