@@ -744,20 +744,27 @@ def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict:
         | (F.coalesce(*names).isNotNull() & F.col("employee_id").isNull())
     )
     found = materialize(found.withColumn("reason", F.coalesce("reason", F.when(unknown, F.lit("unknown_reference")))))
-    view = invoice_details_view(db).select(*NOTE_KINDS)
-    open_requests = found.filter(F.col("reason").isNull() & ~F.col("never"))
-    hits = materialize(match_rows(view, open_requests, "conds", NOTE_KINDS, ["seq"]).select("seq", "invoice_id", "type_detail").distinct())
-    edits = materialize(hits.select("seq", "invoice_id").distinct().join(open_requests.drop("conds"), "seq"))
+    # requests with the same conditions edit the same notes, so what these notes get is settled before they are looked for
+    open_requests = materialize(found.filter(F.col("reason").isNull() & ~F.col("never")).withColumn("tests", tests_key("conds")))
+    tests = materialize(open_requests.groupBy("tests").agg(F.any_value("conds").alias("conds")))
+    hits = materialize(match_rows(requested_view(db, tests), tests, "conds", NOTE_KINDS, ["tests"]).select("tests", "invoice_id", "type_detail").distinct())
 
     fields = {"counteragentid": "counteragent_id", "date_time": "date_time", "type_invoice": "type_invoice", "status": "status"}
     given_any = F.coalesce(*[F.col(c).cast("string") for c in fields.values()]).isNotNull()
-    last = edits.filter(given_any).groupBy("invoice_id").agg(
-        F.max("seq").alias("_by"), F.max_by("ts", "seq").alias("_time"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_n_{to}") for to, c in fields.items()],
+    latest = lambda c, when: F.max_by(F.struct("seq", c), F.when(when, F.col("seq")))
+    merged = open_requests.groupBy("tests").agg(
+        latest("ts", given_any).alias("_by"),
+        *[latest(c, F.col(c).isNotNull()).alias(f"_n_{to}") for to, c in fields.items()],
+        F.max_by(F.struct("seq", "ts", "employee_id"), F.when(F.col("employee_id").isNotNull(), F.col("seq"))).alias("_who"),
+    )
+    edits = materialize(hits.select("tests", "invoice_id").distinct().join(merged, "tests"))
+    last = edits.filter(F.col("_by").isNotNull()).groupBy("invoice_id").agg(
+        F.max("_by.seq").alias("_last"), F.max_by("_by.ts", "_by.seq").alias("_time"),
+        *[F.max_by(f"_n_{to}.{c}", f"_n_{to}.seq").alias(f"_n_{to}") for to, c in fields.items()],
     )
     new = F.struct("invoice_id", *[F.coalesce(f"_n_{c}", c).alias(c) for c in fields])
-    headers = db["invoice"].join(last, "invoice_id").select(F.col("invoice_id").alias("_note"), "_by", "_time", new.alias("new"))
-    who = edits.filter(F.col("employee_id").isNotNull()).groupBy("invoice_id").agg(F.max_by(F.struct("seq", "ts", "employee_id"), "seq").alias("w"))
+    headers = db["invoice"].join(last, "invoice_id").select(F.col("invoice_id").alias("_note"), F.col("_last").alias("_by"), "_time", new.alias("new"))
+    who = edits.filter(F.col("_who").isNotNull()).groupBy("invoice_id").agg(F.max_by("_who", "_who.seq").alias("w"))
     grant = F.struct(
         F.col("invoice_id").alias("invoiceid"), F.col("w.employee_id").alias("responsible"),
         F.col("w.employee_id").alias("granted_access"), F.col("w.ts").cast("timestamp_ntz").alias("when_granted"),
@@ -766,11 +773,14 @@ def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict:
 
     # a request that names a part edits that part's line, else the lines of the part types it matched
     own_type = parts.toDF(*["type_detail" if c == "_type" else "_own_part" for c in parts.columns])
+    asked = open_requests.filter(F.col("new_quantity").isNotNull()).groupBy("tests", "detail_id").agg(
+        F.max_by(F.struct("seq", "ts", "new_quantity"), "seq").alias("q")
+    )
     amounts = (
-        hits.join(open_requests.filter(F.col("new_quantity").isNotNull()).select("seq", "ts", "detail_id", "new_quantity"), "seq")
+        hits.join(asked, "tests")
         .join(own_type, "type_detail", "left")
         .groupBy(F.col("invoice_id").alias("invoiceid"), F.coalesce("detail_id", "_own_part").alias("detailid"))
-        .agg(F.max_by(F.struct("seq", "ts", "new_quantity"), "seq").alias("q"))
+        .agg(F.max_by("q", "q.seq").alias("q"))
     )
     lines = db["invoice_detail"].select("invoiceid", "detailid", "quantity")
     line = lambda quantity: F.struct("invoiceid", "detailid", F.col(quantity).alias("quantity"))
@@ -782,7 +792,7 @@ def full_edits(db: Db, requests: DataFrame, start_log_id: int) -> dict:
     for place, table, edited in ((0, "invoice", headers), (2, "invoice_employee", assigned)):
         tables[table], audit = _rewrite_rows(db[table], table, edited, place)
         staged += audit
-    reached = hits.select("seq", F.lit(True).alias("_reached")).distinct()
+    reached = open_requests.join(hits, "tests", "left_semi").select("seq", F.lit(True).alias("_reached")).distinct()
     reason = F.coalesce("reason", F.when(F.col("_reached").isNull(), F.lit("unmatched")))
     return {
         "tables": tables,

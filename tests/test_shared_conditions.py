@@ -66,3 +66,16 @@ def test_deletes(spark, db, matches, purge):
     first = (1, "deleted", 2, 1) if purge else (1, "deleted", 2, 3, 2)
     assert sorted(map(tuple, res["outcomes"].collect())) == [first] + [(i, "deleted", *[0] * (len(first) - 2)) for i in range(2, 22)]
     assert [r["invoice_id"] for r in res["tables"]["invoice"].collect()] == [3]
+
+
+def test_full_edits(spark, db, matches):
+    x = {"type_detail": "x"}
+    asked = [("manager", x, {"quantity": str(n), "status_text": "Завершено" if n % 2 else "В процессе"}) for n in range(20)]
+    asked += [("manager", {"invoice_id": "1"}, {"quantity": "50"}), ("manager", x, {"type_invoice_text": "Отгрузка"})]
+    res = notes.full_edits(db, requests_for(spark, "update", asked), 0)
+    assert matches[-1] == 4
+    rows = lambda t: sorted(tuple(r) for r in res["tables"][t].collect())
+    assert [r[0] for r in rows("invoice") if r[4]] == [1, 2]  # the last status set is that of request 20
+    assert [r[0] for r in rows("invoice") if not r[3]] == [1, 2]
+    assert rows("invoice_detail") == [(1, 1, 50), (2, 1, 19), (2, 1, 19), (3, 2, 7)]
+    assert res["rejects"].count() == 0
