@@ -62,7 +62,8 @@ def runs(ids: np.ndarray, names: list[str], lang: str, reached: np.ndarray, long
     word_hash[at] = seeds[ids[at]]
     hashes, joined = word_hash[at], np.zeros(len(at), np.uint8)
     for length in range(1, longest + 1):
-        since = reached[cells(hashes)]
+        # a hash may have been reached, by another phrase, before this phrase joined in
+        since = np.maximum(reached[cells(hashes)], joined)
         yield length, at, hashes, joined, since
         # a longer phrase needs this one and the one that starts a word later
         on = np.flatnonzero((since[:-1] != NEVER) & (since[1:] != NEVER) & (at[1:] == at[:-1] + 1))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stockroom.llm import collocations
@@ -73,3 +74,11 @@ def test_counts_beyond_64_bits_stay_exact(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_phrases_join_in_after_their_parts_though_another_phrase_has_the_same_hash():
+    ids, names = collocations.word_ids(["p q r"])
+    reached = np.zeros(collocations.CELLS, np.uint8)  # as if other phrases with these hashes had been frequent from the start
+    found = lambda: collocations.runs(ids, names.to_pylist(), "en", reached, 3)
+    reached[collocations.cells(next(found())[2])] = 3
+    assert [joined.tolist() for _, _, _, joined, _ in found()] == [[0, 0, 0], [3, 3], [3]]
