@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -99,8 +99,8 @@ def with_ids(docs: DataFrame, rank_file: str) -> DataFrame:
 def _sum_arrays(rows: DataFrame, size: int) -> np.ndarray:
     """Tasks' arrays (place, value) added up by Spark; the result has a fixed size."""
     total = np.zeros(size)
-    for row in rows.groupBy("place").agg(F.sum("value").alias("value")).collect():
-        total[row["place"]] = row["value"]
+    found = rows.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total[found["place"]] = found["value"]
     return total
 
 
@@ -143,34 +143,35 @@ def count_pairs(learning: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def train_part(batches: Iterator[pd.DataFrame], model: Attention, vocabulary: Vocabulary, turn: int) -> Iterator[pd.DataFrame]:
-    """One part's weights after its texts of this round, times the number of ids in them, and that number."""
-    own, blocks = Attention(model.pairs, list(model.parts)), []
+    """How one part's texts of this round moved the weights, times the number of ids in them, and that number."""
+    own, blocks = replace(model, parts=[p.copy() for p in model.parts]), []
     passed = trained = 0
     for batch in batches:
         ids = _ids(batch)
         texts = ids[(turn - passed) % ROUNDS :: ROUNDS]
         passed += len(ids)
         trained += sum(map(len, texts))
-        blocks.append(to_blocks([vocabulary.class_of[i] for i in texts], vocabulary.classes)[:2])
+        blocks.append(to_blocks([vocabulary.number[i] for i in texts], model.size)[:2])
         if sum(len(s) for s, _ in blocks) >= 4096:
             own.train(*map(np.concatenate, zip(*blocks)))
             blocks = []
     if blocks:
         own.train(*map(np.concatenate, zip(*blocks)))
-    flat = np.concatenate([p.ravel() for p in own.parts]).astype(float)
-    yield pd.DataFrame({"place": np.arange(len(flat) + 1), "value": np.append(flat, 1.0) * trained})
+    moved = np.concatenate([(new - old).ravel() for new, old in zip(own.parts, model.parts)])
+    place = np.flatnonzero(moved)
+    yield pd.DataFrame({"place": np.append(place, len(moved)), "value": np.append(moved[place], 1.0) * trained})
 
 
 def train_attention(learning: DataFrame, vocabulary: Vocabulary) -> Attention:
     """Attention weights from all parts of the corpus, averaged after each round."""
-    model = Attention.from_pairs(count_pairs(learning, vocabulary))
+    model = Attention.from_pairs(count_pairs(learning, vocabulary), vocabulary)
     sizes = [p.size for p in model.parts]
     for turn in range(ROUNDS):
         fit = partial(train_part, model=model, vocabulary=vocabulary, turn=turn)
         total = _sum_arrays(learning.select("ids").mapInPandas(fit, "place long, value double"), sum(sizes) + 1)
         if total[-1]:
-            flat = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
-            model.parts = [f.reshape(p.shape) for f, p in zip(flat, model.parts)]
+            moved = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
+            model.parts = [p + m.reshape(p.shape) for m, p in zip(moved, model.parts)]
     return model
 
 
@@ -209,9 +210,8 @@ def score_texts(docs: DataFrame, learn_from: Column, rank_file: str, carry: Sequ
                         sure += likely
                 out.append((len(words), len(words) - len(rare), sure, rare))
             ids = [np.frombuffer(x, "<u2") for x in all_ids]
-            likely = np.array([vocabulary.within[i].sum() for i in ids])
-            seen, wanted, owner = to_blocks([vocabulary.class_of[i] for i in ids], vocabulary.classes)
-            likely = likely + np.bincount(owner, model.score_blocks(seen, wanted), minlength=len(ids))
+            seen, wanted, owner = to_blocks([vocabulary.number[i] for i in ids], model.size)
+            likely = np.bincount(owner, model.score_blocks(seen, wanted), minlength=len(ids))
             frame = pd.DataFrame(out, columns=["n_tokens", "n_sure", "sure", "rare"])
             yield frame.assign(score=likely / math.log(10))
 

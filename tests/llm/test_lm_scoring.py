@@ -72,3 +72,20 @@ def test_every_text_is_trained_on_once_and_weighs_by_its_length(monkeypatch):
     model = Attention.from_pairs(np.ones((11, 9)))
     weights = [next(lm_scoring.train_part(iter(batches), model, vocabulary, turn))["value"].iloc[-1] for turn in range(lm_scoring.ROUNDS)]
     assert Counter(learnt) == {n: n + 1 for n in range(7)} and sum(weights) == 28
+
+
+def test_ids_of_one_class_depend_on_what_stands_before():
+    rng = np.random.default_rng(3)
+    evens = [2 * rng.permutation(20) for _ in range(800)]
+    texts = [np.column_stack([e, e + 1]).ravel() for e in evens]  # each odd id follows the even one below it
+    vocabulary = Vocabulary.from_counts(np.append(np.bincount(np.concatenate(texts)), [0, 0]), classes=3)
+    number, class_of = vocabulary.number, vocabulary.class_of
+    pairs = np.zeros((vocabulary.classes + 2, vocabulary.classes))
+    for text in texts:
+        np.add.at(pairs, (np.append(vocabulary.classes, class_of[text[:-1]]), class_of[text]), 1)
+    model = Attention.from_pairs(pairs, vocabulary)
+    score = lambda text: model.score_blocks(*to_blocks([number[np.array(text)]], model.size)[:2]).sum()
+    for _ in range(4):
+        model.train(*to_blocks([number[t] for t in texts], model.size)[:2])
+    assert score([6, 7, 12, 13, 30, 31]) > score([6, 13, 12, 31, 30, 7]) + 3
+    assert sum(math.exp(score([6, 7, 12, i]) - score([6, 7, 12])) for i in range(42)) == pytest.approx(1, abs=1e-3)
